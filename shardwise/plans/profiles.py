@@ -16,7 +16,7 @@ from shardwise.functions.cells import parse_int
 from shardwise.operators import cleaning, profiling
 from shardwise.plans import duck_sql as q
 from shardwise.plans.inputs import landed_rows
-from shardwise.session import work_dir
+from shardwise.session import committed, work_dir
 from shardwise.sources.feature_store import read_feature_table, write_feature_table
 
 log = logging.getLogger(__name__)
@@ -43,9 +43,16 @@ def build_feature_table(spark: SparkSession, tables_dir: str) -> str:
 
 
 def written_features(spark: SparkSession, tables_dir: str, node: str | None = None,
-                     rebuild: bool = True) -> DataFrame:
-    """The written feature table (built first when ``rebuild``), optionally one node's part."""
-    path = build_feature_table(spark, tables_dir) if rebuild else feature_table_path(spark, tables_dir)
+                     rebuild: bool = False) -> DataFrame:
+    """The written feature table, optionally one node's part.
+
+    The table is built when ``rebuild`` is set or no complete table exists
+    yet; otherwise the committed table is reused, so DataFrames handed out
+    earlier keep reading valid files.
+    """
+    path = feature_table_path(spark, tables_dir)
+    if rebuild or not committed(spark, path):
+        build_feature_table(spark, tables_dir)
     df = read_feature_table(spark, path, node)
     return df.select("node_id", *KEY, *[c for c in df.columns if c not in ("node_id", *KEY)])
 
@@ -60,7 +67,7 @@ CLEAN_CENSUS_ROWS_SQL = f"SELECT row_id, batch_id, line_no, {q.cleaned_select()}
 
 def prepare_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the feature table of all landed rows and return its 14 feature columns."""
-    df = written_features(spark, tables_dir)
+    df = written_features(spark, tables_dir, rebuild=True)
     log.info("feature table schema: %s", df.schema.simpleString())
     return df.drop("node_id")
 

@@ -15,6 +15,7 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 # Dimension tables larger than this are joined by shuffle instead of broadcast.
 DEFAULT_BROADCAST_ROWS = 2_000_000
@@ -85,5 +86,14 @@ def sized_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> Da
     return df
 
 
+def committed(spark: SparkSession, path: str) -> bool:
+    """True when a table folder holds a completed write (its ``_SUCCESS`` marker)."""
+    try:
+        spark.read.text(f"{path.rstrip('/')}/_SUCCESS").limit(1).collect()
+    except AnalysisException:
+        return False
+    return True
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
