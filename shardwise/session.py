@@ -69,6 +69,16 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(tables_dir: str, name: str) -> str:
+    """Path of table ``name`` for a file stream source.
+
+    A table may be one Parquet file or a folder of files; a stream source
+    only accepts a folder or a glob, so the table is named by a glob that
+    matches exactly its own file or folder.
+    """
+    return f"{tables_dir.rstrip('/')}/[{name[0]}]{name[1:]}.parquet"
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one Parquet table ``<tables_dir>/<name>.parquet``."""
     return spark.read.parquet(table_path(tables_dir, name))
