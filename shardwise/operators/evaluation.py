@@ -11,6 +11,7 @@ thousand quantile bins, a table small enough for any single task.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Sequence
 
 from pyspark.ml.feature import QuantileDiscretizer
@@ -165,3 +166,25 @@ def evaluation_report(p: DataFrame, run_id: str, label: str = "label", score: st
         "f1_pos",
         accuracy_column().alias("accuracy_conf"),
     )
+
+
+# Run id of the run over all rows, next to the per-node runs.
+ALL_ROWS_RUN = "Normal Pipeline"
+
+RUN_RECORD_COLUMNS = [
+    "node_id", "auc_roc", "accuracy", "f1_weighted", "precision_weighted", "recall_weighted", "duration_seconds",
+]
+
+
+def run_records(scored: DataFrame, all_rows_run: str = ALL_ROWS_RUN) -> DataFrame:
+    """Metric records of a scored table: one run per node and one over all rows.
+
+    The runs are evaluated together (two grouped aggregations) and each
+    record's duration is the elapsed time of that shared evaluation.
+    """
+    started = time.monotonic()
+    per_node = evaluation_report(scored, "", by=["node_id"])
+    overall = evaluation_report(scored, all_rows_run).withColumnRenamed("run_id", "node_id")
+    records = per_node.unionByName(overall).select(*RUN_RECORD_COLUMNS[:-1]).checkpoint(eager=True)
+    elapsed = time.monotonic() - started
+    return records.withColumn("duration_seconds", F.lit(float(elapsed)))

@@ -65,13 +65,3 @@ def features_cte(source: str = "census_rows", keep: str = "row_id, batch_id, lin
         f"cleaned AS (SELECT {keep}, {cleaned_select()} FROM {source}), "
         f"features AS (SELECT {keep}, {features_select()} FROM cleaned)"
     )
-
-
-STAND_IN_SCORED_CTE = (
-    "WITH " + features_cte() + ", scored AS ("
-    "SELECT node_id, CAST(is_high_income AS DOUBLE) AS label, "
-    "CAST(5 * education_num + COALESCE(hours_per_week, 40) "
-    "+ CASE WHEN marital_status = 'MARRIED-SPOUSE' THEN 40 ELSE 0 END - 140 AS DOUBLE) AS score "
-    "FROM features WHERE education_num IS NOT NULL), "
-    "scored2 AS (SELECT node_id, label, score, CASE WHEN score > 0 THEN 1.0 ELSE 0.0 END AS prediction FROM scored)"
-)

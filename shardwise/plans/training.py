@@ -27,7 +27,7 @@ from shardwise.sources.metrics_store import read_metrics, write_metrics
 log = logging.getLogger(__name__)
 
 KEY = ["row_id", "batch_id", "line_no"]
-ALL_ROWS_RUN = "Normal Pipeline"
+ALL_ROWS_RUN = evaluation.ALL_ROWS_RUN
 REPORT_COLUMNS = [
     "auc_roc", "auc_pr", "accuracy", "f1_weighted", "precision_weighted", "recall_weighted", "tp", "fp", "tn", "fn",
 ]

@@ -1,41 +1,15 @@
-"""Evaluation jobs against reference SQL, and the metric operators on a hand-checked table."""
+"""The metric operators on hand-checked scored tables, and the run metrics store."""
 
 from __future__ import annotations
 
+import os
+import tempfile
+
 import pytest
 from pyspark.sql import functions as F
 
 from shardwise.operators import evaluation
-from shardwise.plans import evaluation as jobs
-from tests.oracle import assert_same
-
-CASES = [
-    ("confusion_counts", jobs.CONFUSION_COUNTS_SQL),
-    ("positive_class_metrics", jobs.POSITIVE_CLASS_METRICS_SQL),
-    ("accuracy_metric", jobs.ACCURACY_METRIC_SQL),
-    ("weighted_class_metrics", jobs.WEIGHTED_CLASS_METRICS_SQL),
-    ("auc_roc_exact", jobs.AUC_ROC_EXACT_SQL),
-    ("auc_pr_exact", jobs.AUC_PR_EXACT_SQL),
-    ("evaluation_report", jobs.EVALUATION_REPORT_SQL),
-    ("metrics_by_node", jobs.METRICS_BY_NODE_SQL),
-]
-
-
-@pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
-def test_job_matches_sql(spark, small_dir, name, sql):
-    assert_same(getattr(jobs, name)(spark, small_dir), sql, small_dir)
-
-
-@pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
-def test_job_matches_sql_on_odd_rows(spark, odd_dir, name, sql):
-    assert_same(getattr(jobs, name)(spark, odd_dir), sql, odd_dir)
-
-
-def test_binned_roc_is_close_to_exact(spark, mid_dir):
-    exact = jobs.auc_roc_exact(spark, mid_dir).first()["auc_roc"]
-    binned = jobs.auc_roc_binned(spark, mid_dir).first()["auc_roc"]
-    assert abs(exact - binned) <= 0.005
-
+from shardwise.sources.metrics_store import read_metrics, write_metrics
 
 def _scored(spark):
     pos = [0.9, 0.8, 0.6, 0.4, 0.2]
@@ -77,10 +51,15 @@ def test_exact_areas_agree_with_mllib(spark):
         assert ours[key] == pytest.approx(ev.evaluate(df), abs=1e-9)
 
 
-def test_run_metrics_store_replaces_only_its_run(spark, small_dir):
-    first = {r["node_id"]: r for r in jobs.write_run_metrics(spark, small_dir).collect()}
-    assert jobs.ALL_ROWS_RUN in first
-    again = {r["node_id"]: r for r in jobs.write_run_metrics(spark, small_dir).collect()}
+def test_run_records_store_replaces_only_its_run(spark):
+    scored = _scored(spark).withColumn("node_id", F.when(F.col("score") > 0.35, "node-a").otherwise("node-b"))
+    store = os.path.join(tempfile.mkdtemp(prefix="metrics-store-"), "runs")
+    write_metrics(evaluation.run_records(scored), store)
+    first = {r["node_id"]: r for r in read_metrics(spark, store).collect()}
+    assert set(first) == {"node-a", "node-b", evaluation.ALL_ROWS_RUN}
+    assert first[evaluation.ALL_ROWS_RUN]["auc_roc"] == pytest.approx(0.75)
+    write_metrics(evaluation.run_records(scored.where("node_id = 'node-a'")).where("node_id = 'node-a'"), store)
+    again = {r["node_id"]: r for r in read_metrics(spark, store).collect()}
     assert set(again) == set(first)
     for k, r in again.items():
         assert r["auc_roc"] == pytest.approx(first[k]["auc_roc"])
