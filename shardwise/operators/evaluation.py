@@ -15,7 +15,7 @@ import time
 from collections.abc import Sequence
 
 from pyspark.ml.feature import QuantileDiscretizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shardwise.operators.ordering import running_totals
@@ -188,3 +188,73 @@ def run_records(scored: DataFrame, all_rows_run: str = ALL_ROWS_RUN) -> DataFram
     records = per_node.unionByName(overall).select(*RUN_RECORD_COLUMNS[:-1]).checkpoint(eager=True)
     elapsed = time.monotonic() - started
     return records.withColumn("duration_seconds", F.lit(float(elapsed)))
+
+
+def threshold_sweep(p: DataFrame, thresholds: Sequence[float], label: str = "label",
+                    score: str = "score") -> DataFrame:
+    """Confusion counts and class-1 metrics at every decision threshold, from one pass over the scores.
+
+    A row is predicted class 1 at threshold t when its score exceeds t, as the
+    fitted model does at its own threshold.  Each row is counted once, in the
+    bucket of thresholds its score exceeds (at most one bucket per threshold,
+    combined map-side); the counts at a threshold are then a running sum over
+    that bucket table, whose size is set by the thresholds and not by the data.
+    """
+    cuts = sorted({float(t) for t in thresholds})
+    if not cuts:
+        raise ValueError("threshold_sweep needs at least one threshold")
+    s = F.col(score).cast("double")
+    exceeded = sum((F.when(s > F.lit(t), 1).otherwise(0) for t in cuts), F.lit(0))
+    counts = p.select(exceeded.alias("bucket"), F.col(label).alias("__label")).groupBy("bucket").agg(
+        F.count_if(F.col("__label") == 1).alias("pos"), F.count_if(F.col("__label") == 0).alias("neg")
+    )
+    spark = p.sparkSession
+    grid = spark.createDataFrame(list(enumerate(cuts)), "bucket int, threshold double")
+    # A row in bucket b exceeds thresholds 0..b-1, so at threshold j the predicted positives are buckets above j.
+    full = spark.range(len(cuts) + 1).select(F.col("id").cast("int").alias("bucket")).join(
+        F.broadcast(counts), "bucket", "left"
+    ).select("bucket", F.coalesce("pos", F.lit(0)).alias("pos"), F.coalesce("neg", F.lit(0)).alias("neg"))
+    # One row per threshold plus one, so a single ordered window over it is cheap.
+    down = Window.orderBy(F.col("bucket").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = Window.partitionBy()
+    at = full.select(
+        (F.col("bucket") - 1).alias("bucket"),
+        F.sum("pos").over(down).alias("tp"),
+        F.sum("neg").over(down).alias("fp"),
+        F.sum("pos").over(whole).alias("tp_total"),
+        F.sum("neg").over(whole).alias("fp_total"),
+    )
+    conf = grid.join(at, "bucket", "inner").select(
+        "threshold",
+        F.col("tp").cast("long").alias("tp"),
+        F.col("fp").cast("long").alias("fp"),
+        (F.col("fp_total") - F.col("fp")).cast("long").alias("tn"),
+        (F.col("tp_total") - F.col("tp")).cast("long").alias("fn"),
+    )
+    return conf.withColumns({**positive_class_columns(), "accuracy": accuracy_column()})
+
+
+def calibration_bins(p: DataFrame, num_bins: int = 10, label: str = "label", score: str = "score",
+                     relative_error: float = 1e-4) -> DataFrame:
+    """Observed class-1 rate against mean score in each of about ``num_bins`` score quantile bins.
+
+    Bin edges come from one pass of Spark's quantile sketch; equal edges
+    (many tied scores) merge into one bin, so fewer bins can come back.
+    Rows with a NULL score form no bin.
+    """
+    scores = p.select(F.col(score).cast("double").alias("__score"), F.col(label).cast("double").alias("__label"))
+    scores = scores.where(F.col("__score").isNotNull())
+    binned = QuantileDiscretizer(
+        numBuckets=num_bins, inputCol="__score", outputCol="__bin", relativeError=relative_error,
+        handleInvalid="skip",
+    ).fit(scores).transform(scores)
+    return binned.groupBy("__bin").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.min("__score").alias("min_score"),
+        F.max("__score").alias("max_score"),
+        F.avg("__score").alias("mean_score"),
+        F.avg("__label").alias("observed_rate"),
+    ).select(
+        (F.col("__bin").cast("int") + 1).alias("bin"), "n_rows", "min_score", "max_score", "mean_score",
+        "observed_rate", (F.col("observed_rate") - F.col("mean_score")).alias("calibration_gap"),
+    )

@@ -122,3 +122,32 @@ def cross_validate(train: DataFrame, candidates: Sequence[tuple[int, Penalty]],
 def pick_best(scores: Sequence[tuple[int, float]]) -> tuple[int, float]:
     """The candidate with the highest mean score, ties to the smaller id."""
     return min(scores, key=lambda s: (-s[1], s[0]))
+
+
+def coefficient_slots(model: PipelineModel, rows: DataFrame, spec: FeatureSpec = CENSUS,
+                      vector: str = "features_raw") -> list[tuple[int, str, str | None, float]]:
+    """Each fitted coefficient with the input it weighs: ``(slot, feature_column, category_value, coefficient)``.
+
+    Slot names come from the attribute metadata that the fitted encoders put
+    on the assembled vector (read from the transformed schema, so no rows are
+    scanned).  A numeric slot names its column with no category; a one-hot
+    slot names its category column and value, the last slot of a block being
+    the unknown value.  The intercept is slot -1.  The list is model-sized.
+    """
+    attrs = model.transform(rows).schema[vector].metadata["ml_attr"]["attrs"]
+    names = {int(a["idx"]): a.get("name", "") for group in attrs.values() for a in group}
+    prefixes = [(f"{c}_imp", c, False) for c in spec.numeric] + [(f"{c}_oh_", c, True) for c in spec.categorical]
+    coefficients = model.stages[-1].coefficients.toArray()
+    slots = [(-1, "intercept", None, float(model.stages[-1].intercept))]
+    for i, value in enumerate(coefficients):
+        name = names.get(i, "")
+        column, category = name, None
+        for prefix, source, is_block in prefixes:
+            if is_block and name.startswith(prefix):
+                column, category = source, name[len(prefix):]
+                break
+            if not is_block and name == prefix:
+                column = source
+                break
+        slots.append((i, column, category, float(value)))
+    return slots

@@ -246,3 +246,39 @@ def tune_and_evaluate(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.lit(float(best["mean_auc"])).alias("best_cv_auc"),
         *REPORT_COLUMNS,
     )
+
+
+# Decision thresholds of the sweep: 0.05 to 0.95 in steps of 0.05.
+SWEEP_THRESHOLDS = [round(0.05 * i, 2) for i in range(1, 20)]
+
+
+def _holdout_scored(spark: SparkSession, tables_dir: str) -> DataFrame:
+    split = _split(_feature_rows(spark, tables_dir))
+    model = _holdout_model(spark, tables_dir, split)
+    return modeling.scored_for_evaluation(model, split.where(~F.col("is_train")))
+
+
+def threshold_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Class-1 precision, recall and F1 of the baseline model's holdout at each threshold from 0.05 to 0.95.
+
+    The model predicts class 1 above 0.5; the sweep shows what another
+    threshold would trade between precision and recall on the same holdout.
+    """
+    return evaluation.threshold_sweep(_holdout_scored(spark, tables_dir), SWEEP_THRESHOLDS).select(
+        "threshold", "tp", "fp", "tn", "fn", "precision_pos", "recall_pos", "f1_pos", "accuracy"
+    )
+
+
+def calibration_by_score_decile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Observed high-income rate against mean predicted probability in each probability decile of the holdout."""
+    return evaluation.calibration_bins(_holdout_scored(spark, tables_dir), num_bins=10)
+
+
+def coefficient_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every coefficient of the baseline holdout model, named by the numeric column or category it weighs."""
+    split = _split(_feature_rows(spark, tables_dir))
+    model = _holdout_model(spark, tables_dir, split)
+    slots = modeling.coefficient_slots(model, split)
+    return spark.createDataFrame(
+        slots, "slot int, feature_column string, category_value string, coefficient double"
+    )
