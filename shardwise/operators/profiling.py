@@ -198,3 +198,34 @@ def category_shares(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return counts.join(totals, "column_name").select(
         "column_name", "category_value", "n", (F.col("n") / F.col("total")).alias("share")
     )
+
+
+def shard_balance(shards: DataFrame, categorical: Sequence[str], label: str) -> DataFrame:
+    """Per shard: rows, share of all rows, label rate, and how many (column, value) categories it holds.
+
+    Category coverage is one grouped aggregation over the exploded
+    (shard, column, value) form, combined map-side; its size is set by the
+    number of distinct categories, not by the rows.
+    """
+    per_shard = shards.groupBy("shard").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.avg(F.col(label).cast("double")).alias("label_rate")
+    )
+    pairs = (
+        shards.select("shard", *[F.col(c).cast("string").alias(c) for c in categorical])
+        .unpivot(["shard"], list(categorical), "column_name", "category_value")
+        .where(F.col("category_value").isNotNull())
+        .groupBy("shard", "column_name", "category_value")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    seen = pairs.groupBy("shard").agg(F.count(F.lit(1)).alias("categories_seen"))
+    # Two scalars: the number of distinct categories overall and the number of rows overall.
+    categories_total = pairs.select("column_name", "category_value").distinct().count()
+    total_rows = shards.count()
+    return per_shard.join(seen, "shard", "left").select(
+        "shard",
+        "n_rows",
+        (F.col("n_rows") / F.lit(float(total_rows))).alias("row_share"),
+        "label_rate",
+        F.coalesce("categories_seen", F.lit(0)).cast("long").alias("categories_seen"),
+        F.lit(categories_total).cast("long").alias("categories_total"),
+    )

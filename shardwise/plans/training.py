@@ -282,3 +282,35 @@ def coefficient_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame(
         slots, "slot int, feature_column string, category_value string, coefficient double"
     )
+
+
+def global_model_metrics_by_node(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each node's holdout scored by the whole-table model, beside the node's own model on the same rows.
+
+    The holdout draw depends only on a row's key and the seed, so a node's
+    own split holds out exactly the rows that the whole-table split holds
+    out for that node; the two models are compared on identical test rows.
+    """
+    split = _split(_feature_rows(spark, tables_dir))
+    model = _holdout_model(spark, tables_dir, split)
+    scored = modeling.scored_for_evaluation(model, split.where(~F.col("is_train")), keep=["node_id"])
+    whole = evaluation.evaluation_report(scored, "", by=["node_id"]).select(
+        "node_id",
+        (F.col("tp") + F.col("fp") + F.col("tn") + F.col("fn")).alias("n_test"),
+        F.col("auc_roc").alias("global_auc_roc"),
+        F.col("accuracy").alias("global_accuracy"),
+        F.col("f1_weighted").alias("global_f1_weighted"),
+    )
+    own = train_per_node(spark, tables_dir).where(F.col("node_id") != ALL_ROWS_RUN).select(
+        "node_id",
+        F.col("auc_roc").alias("node_auc_roc"),
+        F.col("accuracy").alias("node_accuracy"),
+        F.col("f1_weighted").alias("node_f1_weighted"),
+    )
+    return whole.join(own, "node_id", "inner").select(
+        "node_id", "n_test", "global_auc_roc", "node_auc_roc",
+        (F.col("global_auc_roc") - F.col("node_auc_roc")).alias("auc_roc_gain"),
+        "global_accuracy", "node_accuracy",
+        (F.col("global_accuracy") - F.col("node_accuracy")).alias("accuracy_gain"),
+        "global_f1_weighted", "node_f1_weighted",
+    )

@@ -121,3 +121,23 @@ def test_holdout_and_folds_within_bounds(spark, mid_dir):
         assert r["fold"] in (0, 1, 2)
         assert abs(r["count"] - m / 3) <= 4 * math.sqrt(2 * m / 9) + 1
     assert split.where("is_train").count() == train
+
+
+def test_shard_balance_counts_rows_labels_and_categories(spark, small_dir):
+    from shardwise.operators.features import CENSUS
+
+    report = {r["shard"]: r for r in shards.shard_balance_report(spark, small_dir).collect()}
+    written = spark.read.parquet(shards._feature_shards_path(spark, small_dir))
+    local = written.select("shard", CENSUS.label, *CENSUS.categorical).collect()
+    n = len(local)
+    assert sum(r["n_rows"] for r in report.values()) == n
+    assert report["master"]["n_rows"] == math.floor(0.4 * n)
+    everything = {(c, row[c]) for row in local for c in CENSUS.categorical if row[c] is not None}
+    for name, r in report.items():
+        mine = [row for row in local if row["shard"] == name]
+        assert r["n_rows"] == len(mine)
+        assert r["row_share"] == pytest.approx(len(mine) / n)
+        assert r["label_rate"] == pytest.approx(sum(row[CENSUS.label] for row in mine) / len(mine))
+        cats = {(c, row[c]) for row in mine for c in CENSUS.categorical if row[c] is not None}
+        assert r["categories_seen"] == len(cats)
+        assert r["categories_total"] == len(everything)

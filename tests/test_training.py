@@ -135,3 +135,13 @@ def test_grid_scores_mark_one_best(spark, small_dir):
     top = max(r["mean_auc"] for r in scores)
     assert best[0]["mean_auc"] == top
     assert best[0]["candidate_id"] == min(r["candidate_id"] for r in scores if r["mean_auc"] == top)
+
+
+def test_global_model_is_compared_on_each_nodes_own_holdout(spark, small_dir):
+    report = training.global_model_metrics_by_node(spark, small_dir).collect()
+    runs = {r["node_id"]: r for r in training.train_per_node(spark, small_dir).collect()}
+    assert {r["node_id"] for r in report} == set(runs) - {training.ALL_ROWS_RUN}
+    for r in report:
+        assert r["n_test"] == runs[r["node_id"]]["n_test"]
+        assert r["auc_roc_gain"] == pytest.approx(r["global_auc_roc"] - r["node_auc_roc"])
+        assert r["node_auc_roc"] == pytest.approx(runs[r["node_id"]]["auc_roc"])
