@@ -21,6 +21,7 @@ from shardwise.operators import evaluation, features, modeling, ordering
 from shardwise.operators.features import CENSUS
 from shardwise.plans.inputs import param_grid
 from shardwise.plans.profiles import written_features
+from shardwise.plans.requests import REQUEST_KEY, prepare_request_features
 from shardwise.session import committed, work_dir
 from shardwise.sources.metrics_store import read_metrics, write_metrics
 
@@ -138,10 +139,15 @@ def predict_holdout(spark: SparkSession, tables_dir: str) -> DataFrame:
     return modeling.predict(model, test, keep=[*KEY, "label"])
 
 
+def node_model_path(spark: SparkSession, tables_dir: str, run_id: str) -> str:
+    """Folder of the model that the run ``run_id`` of ``train_per_node`` fitted."""
+    return work_dir(spark, tables_dir, "models", "runs", run_id.replace(" ", "_").replace("/", "_"))
+
+
 def train_run(spark: SparkSession, tables_dir: str, node: str | None = None) -> DataFrame:
     """One independent run: the node's rows (or all rows), its own split, model and test metrics.
 
-    A failure names the run's node.
+    The fitted model is saved under ``node_model_path``.  A failure names the run's node.
     """
     run_id = node or ALL_ROWS_RUN
     started = time.monotonic()
@@ -152,6 +158,7 @@ def train_run(spark: SparkSession, tables_dir: str, node: str | None = None) ->
         ).first()
         train = split.where("is_train")
         model = modeling.fit_pipeline(train)
+        model.write().overwrite().save(node_model_path(spark, tables_dir, run_id))
         scored = modeling.scored_for_evaluation(model, split.where(~F.col("is_train")))
         record = _record(
             evaluation.evaluation_report(scored, run_id),
@@ -314,3 +321,41 @@ def global_model_metrics_by_node(spark: SparkSession, tables_dir: str) -> DataFr
         (F.col("global_accuracy") - F.col("node_accuracy")).alias("accuracy_gain"),
         "global_f1_weighted", "node_f1_weighted",
     )
+
+
+def request_scores_by_node_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every pending request scored by each per-node model and the all-rows model, and whether they disagree.
+
+    The requests are prepared once and written; the saved models are then
+    applied one after another to the same rows, each adding one probability
+    and one prediction column, so the whole job is a single map-only pass with
+    no shuffle.  Per request it reports how many models predict high income,
+    the all-rows model's prediction, and the spread of the probabilities.
+    """
+    runs = [r["node_id"] for r in train_per_node(spark, tables_dir).select("node_id").collect()]
+    runs = sorted(runs, key=lambda r: (r == ALL_ROWS_RUN, r))
+    path = work_dir(spark, tables_dir, "prepared_requests")
+    prepare_request_features(spark, tables_dir).write.mode("overwrite").parquet(path)
+    rows = spark.read.parquet(path)
+    base = rows.columns
+    scores = []
+    for i, run_id in enumerate(runs):
+        model = PipelineModel.load(node_model_path(spark, tables_dir, run_id))
+        prob, pred = f"__p{i}", f"__y{i}"
+        rows = modeling.predict(model, rows, keep=[*base, *scores]).withColumnsRenamed(
+            {"probability": prob, "prediction": pred}
+        )
+        scores += [prob, pred]
+    probs = [F.col(f"__p{i}") for i in range(len(runs))]
+    highs = [F.col(f"__y{i}") for i in range(len(runs))]
+    n_high = sum((h.cast("int") for h in highs), F.lit(0))
+    whole = runs.index(ALL_ROWS_RUN)
+    return rows.select(
+        *REQUEST_KEY,
+        F.lit(len(runs)).alias("n_models"),
+        n_high.alias("n_high"),
+        F.col(f"__y{whole}").alias("all_rows_prediction"),
+        F.least(*probs).alias("min_probability"),
+        F.greatest(*probs).alias("max_probability"),
+        ((n_high > 0) & (n_high < len(runs))).alias("models_disagree"),
+    )

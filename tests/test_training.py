@@ -145,3 +145,28 @@ def test_global_model_is_compared_on_each_nodes_own_holdout(spark, small_dir):
         assert r["n_test"] == runs[r["node_id"]]["n_test"]
         assert r["auc_roc_gain"] == pytest.approx(r["global_auc_roc"] - r["node_auc_roc"])
         assert r["node_auc_roc"] == pytest.approx(runs[r["node_id"]]["auc_roc"])
+
+
+def test_request_scores_by_every_model(spark, small_dir):
+    from pyspark.ml import PipelineModel
+
+    from shardwise.operators import modeling
+    from shardwise.plans import requests
+
+    report = training.request_scores_by_node_model(spark, small_dir)
+    rows = report.collect()
+    prepared = requests.prepare_request_features(spark, small_dir)
+    assert len(rows) == prepared.count()
+    n_models = len(training.train_per_node(spark, small_dir).collect())
+    for r in rows:
+        assert r["n_models"] == n_models
+        assert 0 <= r["n_high"] <= n_models
+        assert r["models_disagree"] == (0 < r["n_high"] < n_models)
+        assert r["min_probability"] <= r["max_probability"]
+    # The all-rows model scored on its own gives the same predictions.
+    model = PipelineModel.load(training.node_model_path(spark, small_dir, training.ALL_ROWS_RUN))
+    direct = {
+        (p["request_id"], p["submitted_at"]): p["prediction"]
+        for p in modeling.predict(model, prepared, keep=requests.REQUEST_KEY).collect()
+    }
+    assert {(r["request_id"], r["submitted_at"]): r["all_rows_prediction"] for r in rows} == direct
