@@ -326,36 +326,39 @@ def global_model_metrics_by_node(spark: SparkSession, tables_dir: str) -> DataFr
 def request_scores_by_node_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every pending request scored by each per-node model and the all-rows model, and whether they disagree.
 
-    The requests are prepared once and written; the saved models are then
-    applied one after another to the same rows, each adding one probability
-    and one prediction column, so the whole job is a single map-only pass with
-    no shuffle.  Per request it reports how many models predict high income,
-    the all-rows model's prediction, and the spread of the probabilities.
+    The requests are prepared once and written with a row id.  Each saved
+    model scores them in its own map-only pass that keeps only the row id and
+    request key, the model's index, the probability and the prediction; the narrow score
+    rows are then grouped by request row, and every group holds exactly one
+    row per model.  Per request it reports how many models predict high
+    income, the all-rows model's prediction, and the spread of the
+    probabilities.
     """
     runs = [r["node_id"] for r in train_per_node(spark, tables_dir).select("node_id").collect()]
-    runs = sorted(runs, key=lambda r: (r == ALL_ROWS_RUN, r))
+    whole = runs.index(ALL_ROWS_RUN)
     path = work_dir(spark, tables_dir, "prepared_requests")
-    prepare_request_features(spark, tables_dir).write.mode("overwrite").parquet(path)
+    prepare_request_features(spark, tables_dir).withColumn(
+        "__row", F.monotonically_increasing_id()
+    ).write.mode("overwrite").parquet(path)
     rows = spark.read.parquet(path)
-    base = rows.columns
-    scores = []
+    scores = None
     for i, run_id in enumerate(runs):
         model = PipelineModel.load(node_model_path(spark, tables_dir, run_id))
-        prob, pred = f"__p{i}", f"__y{i}"
-        rows = modeling.predict(model, rows, keep=[*base, *scores]).withColumnsRenamed(
-            {"probability": prob, "prediction": pred}
-        )
-        scores += [prob, pred]
-    probs = [F.col(f"__p{i}") for i in range(len(runs))]
-    highs = [F.col(f"__y{i}") for i in range(len(runs))]
-    n_high = sum((h.cast("int") for h in highs), F.lit(0))
-    whole = runs.index(ALL_ROWS_RUN)
-    return rows.select(
+        part = modeling.predict(model, rows, keep=["__row", *REQUEST_KEY]).withColumn("__model", F.lit(i))
+        scores = part if scores is None else scores.unionByName(part)
+    per_row = scores.groupBy("__row", *REQUEST_KEY).agg(
+        F.count(F.lit(1)).alias("n_models"),
+        F.sum(F.col("prediction").cast("int")).alias("n_high"),
+        F.max(F.when(F.col("__model") == whole, F.col("prediction"))).alias("all_rows_prediction"),
+        F.min("probability").alias("min_probability"),
+        F.max("probability").alias("max_probability"),
+    )
+    return per_row.select(
         *REQUEST_KEY,
-        F.lit(len(runs)).alias("n_models"),
-        n_high.alias("n_high"),
-        F.col(f"__y{whole}").alias("all_rows_prediction"),
-        F.least(*probs).alias("min_probability"),
-        F.greatest(*probs).alias("max_probability"),
-        ((n_high > 0) & (n_high < len(runs))).alias("models_disagree"),
+        "n_models",
+        F.col("n_high").cast("int").alias("n_high"),
+        "all_rows_prediction",
+        "min_probability",
+        "max_probability",
+        ((F.col("n_high") > 0) & (F.col("n_high") < F.col("n_models"))).alias("models_disagree"),
     )
