@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from shardwise.llm.huffman import CHECKPOINT_IDS, Codebook, code_lengths
 from shardwise.llm.storage import Scratch
-from shardwise.llm.words import slices, text_buffer
+from shardwise.llm.words import byte_set, distinct_pieces, ranges, slices, text_buffer
 from shardwise.session import read_table, shuffle_partitions
 
 END_ID = 2
@@ -33,17 +33,10 @@ _BLOCKS = (
 )
 
 
-def _byte_set(*spans: tuple[int, int]) -> np.ndarray:
-    table = np.zeros(256, bool)
-    for low, high in spans:
-        table[low : high + 1] = True
-    return table
-
-
-_VISIBLE = _byte_set((0x21, 0x7E))
+_VISIBLE = byte_set((0x21, 0x7E))
 # First bytes of characters that are never white space.
-_SOLID = _byte_set((0x21, 0x7E), (0xC3, 0xDF), (0xE4, 0xF4))
-_LETTER = _byte_set((0x41, 0x5A), (0x61, 0x7A))
+_SOLID = byte_set((0x21, 0x7E), (0xC3, 0xDF), (0xE4, 0xF4))
+_LETTER = byte_set((0x41, 0x5A), (0x61, 0x7A))
 
 
 def piece_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -80,10 +73,7 @@ class PieceEncoder:
         starts = piece_starts(data, offsets)
         if not len(starts):
             return np.zeros(0, np.uint32), np.zeros(len(offsets) - 1, np.int64)
-        edges = pa.py_buffer(np.append(starts, len(data)).astype(np.int32))
-        pieces = pa.Array.from_buffers(pa.binary(), len(starts), [None, edges, pa.py_buffer(np.ascontiguousarray(data))])
-        coded = pieces.dictionary_encode()
-        distinct, which = coded.dictionary.to_pylist(), coded.indices.to_numpy()
+        distinct, which = distinct_pieces(data, starts)
         if len(self.seen) > REMEMBERED_PIECES:
             self.seen.clear()
         new = [x for x in distinct if x not in self.seen]
@@ -96,9 +86,8 @@ class PieceEncoder:
         sizes = np.fromiter(map(len, parts), np.int64, len(parts)) // 4
         heads = (np.cumsum(sizes) - sizes)[which]
         sizes = sizes[which]
-        ends = np.cumsum(sizes)
-        ids = flat[np.arange(int(ends[-1])) + np.repeat(heads - ends + sizes, sizes)]
-        return ids, np.diff(np.append(0, ends)[np.searchsorted(starts, offsets)])
+        ends = np.append(0, np.cumsum(sizes))
+        return flat[ranges(heads, sizes)], np.diff(ends[np.searchsorted(starts, offsets)])
 
 
 @lru_cache(maxsize=2)

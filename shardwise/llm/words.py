@@ -115,3 +115,25 @@ def sliding_min(values: np.ndarray, k: int) -> np.ndarray:
     while size * 2 <= k:
         values, size = np.minimum(values[:-size], values[size:]), size * 2
     return np.minimum(values[: len(values) - (k - size)], values[k - size :]) if k > size else values
+
+
+def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The integers of each range ``start .. start + size``, end to end."""
+    heads = np.cumsum(sizes) - sizes
+    return np.arange(int(sizes.sum())) + np.repeat(starts - heads, sizes)
+
+
+def distinct_pieces(data: np.ndarray, starts: np.ndarray) -> tuple[list[bytes], np.ndarray]:
+    """Distinct pieces of bytes cut at ``starts``, the first of which is 0, and for each piece its place among them."""
+    edges = pa.py_buffer(np.append(starts, len(data)).astype(np.int32))
+    pieces = pa.Array.from_buffers(pa.binary(), len(starts), [None, edges, pa.py_buffer(np.ascontiguousarray(data))])
+    coded = pieces.dictionary_encode()
+    return coded.dictionary.to_pylist(), coded.indices.to_numpy()
+
+
+def byte_set(*spans: tuple[int, int]) -> np.ndarray:
+    """Table that is True at each byte value of the inclusive spans."""
+    table = np.zeros(256, bool)
+    for low, high in spans:
+        table[low : high + 1] = True
+    return table
