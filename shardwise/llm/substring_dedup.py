@@ -9,6 +9,7 @@ equal minimisers and so meet there, where a sort finds the first of each.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shardwise.llm.words import WHITESPACE, Words, rolling, slices, sliding_min, text_buffer, word_bytes
+from shardwise.llm.words import SLICE_BYTES, WHITESPACE, Words, rolling, slices, sliding_min, text_buffer, word_bytes
 from shardwise.session import read_table, shuffle_partitions
 
 WINDOW_WORDS = 20
@@ -25,6 +26,8 @@ MINIMISER_WORDS = 4
 FREQUENT_SHARE = 0.002
 FREQUENT_MOST = 50_000
 SAMPLE_SHARE = 0.01
+# Packed strings hold each word about three times, so they are spread over more partitions than other shuffles.
+PARTS_PER_PARTITION = 2
 
 _TABLE = word_bytes(WHITESPACE)
 _TOP = np.uint64(1 << 63)
@@ -138,42 +141,63 @@ def _mark(window: int):
         if not places:
             return
         doc, at, count, size = np.concatenate(places, axis=1)
-        data = np.frombuffer(b"".join(texts), np.uint8)
+        raw = b"".join(texts)
         del places, texts
         known = size == 0
         yield _covered(doc[known], at[known], at[known] + count[known] + window - 1)
-        starts = (np.cumsum(size) - size)[~known]
-        doc, at, count, size = (x[~known] for x in (doc, at, count, size))
-        words = Words.of(data, np.append(starts, len(data)), _TABLE)
-        valid = np.flatnonzero(_valid_windows(words, window))
-        owner = words.text_of()[valid]
-        place = at[owner] + valid - words.first[owner]
-        hashes = rolling(words.hashes, window)[valid]
-        order = np.lexsort((place, doc[owner], hashes))
-        head = np.concatenate(([True], hashes[order][1:] != hashes[order][:-1]))
+        doc, at, size = doc[~known], at[~known], size[~known]
+        found = _windows(np.frombuffer(raw, np.uint8), np.append(0, np.cumsum(size)), window)
+        place = at[found.owner] + found.place
+        order = np.lexsort((place, doc[found.owner], found.hashes))
+        head = np.append(True, found.hashes[order][1:] != found.hashes[order][:-1])[: len(order)]
         leader = np.empty(len(order), np.int64)
         leader[order] = order[np.maximum.accumulate(np.where(head, np.arange(len(order)), 0))]
         repeated = leader != np.arange(len(order))
-        _drop_false_matches(repeated, leader, order, valid, words, data, window)
+        _drop_false_matches(repeated, leader, order, found, raw)
         hit = np.flatnonzero(repeated)
-        yield _covered(doc[owner[hit]], place[hit], place[hit] + window)
+        yield _covered(doc[found.owner[hit]], place[hit], place[hit] + window)
 
     return mark
 
 
-def _drop_false_matches(
-    repeated: np.ndarray, leader: np.ndarray, order: np.ndarray, valid: np.ndarray, words: Words, data: np.ndarray, window: int
-) -> None:
+@dataclass
+class Windows:
+    """Every window of some packed strings: hash, string, place in it, and byte span."""
+
+    hashes: np.ndarray
+    owner: np.ndarray
+    place: np.ndarray
+    begin: np.ndarray
+    end: np.ndarray
+
+
+def _windows(data: np.ndarray, offsets: np.ndarray, window: int) -> Windows:
+    """Windows of all strings, a slice of strings at a time to bound the arrays over bytes."""
+    parts, start = [(np.zeros(0, np.uint64), *[np.zeros(0, np.int64)] * 4)], 0
+    while start < len(offsets) - 1:
+        stop = max(start + 1, int(np.searchsorted(offsets, offsets[start] + SLICE_BYTES, side="right")) - 1)
+        low = offsets[start]
+        words = Words.of(data[low : offsets[stop]], offsets[start : stop + 1] - low, _TABLE)
+        valid = np.flatnonzero(_valid_windows(words, window))
+        owner = words.text_of()[valid]
+        parts.append((
+            rolling(words.hashes, window)[valid], owner + start, valid - words.first[owner],
+            words.starts[valid] + low, words.ends[valid + window - 1] + low,
+        ))
+        start = stop
+    return Windows(*map(np.concatenate, zip(*parts)))
+
+
+def _drop_false_matches(repeated: np.ndarray, leader: np.ndarray, order: np.ndarray, found: Windows, raw: bytes) -> None:
     """Compare the words behind equal hashes; windows in step with each other are compared as one run."""
     hit = np.flatnonzero(repeated)
     if not len(hit):
         return
-    here, there = valid[hit], valid[leader[hit]]
-    new = np.concatenate(([True], (np.diff(here) != 1) | (np.diff(there) != 1)))
-    firsts = np.flatnonzero(new)
-    lasts = np.append(firsts[1:], len(hit)) - 1
-    raw = data.tobytes()
-    spans = [words.starts[here[firsts]], words.ends[here[lasts] + window - 1], words.starts[there[firsts]], words.ends[there[lasts] + window - 1]]
+    first = leader[hit]
+    apart = (np.diff(hit) != 1) | (np.diff(first) != 1) | (np.diff(found.owner[hit]) != 0) | (np.diff(found.owner[first]) != 0)
+    heads = np.flatnonzero(np.append(True, apart))
+    tails = np.append(heads[1:], len(hit)) - 1
+    spans = found.begin[hit[heads]], found.end[hit[tails]], found.begin[first[heads]], found.end[first[tails]]
     wrong = [
         i for i, (s, e, t, f) in enumerate(zip(*(x.tolist() for x in spans)))
         if raw[s:e] != raw[t:f] and raw[s:e].split() != raw[t:f].split()
@@ -181,11 +205,10 @@ def _drop_false_matches(
     if not wrong:
         return
     # Two different windows share a hash: settle the runs concerned by their words.
-    tied = np.unique(np.concatenate([leader[hit[firsts[i] : lasts[i] + 1]] for i in wrong]))
+    tied = np.unique(np.concatenate([first[heads[i] : tails[i] + 1] for i in wrong]))
     seen = set()
     for i in order[np.isin(leader[order], tied)].tolist():
-        start = valid[i]
-        text = b" ".join(raw[words.starts[start] : words.ends[start + window - 1]].split())
+        text = b" ".join(raw[found.begin[i] : found.end[i]].split())
         repeated[i] = text in seen
         seen.add(text)
 
@@ -233,7 +256,7 @@ def remove_repeated_passages(documents: DataFrame, window: int = WINDOW_WORDS, m
     spark = documents.sparkSession
     texts = documents.select(F.coalesce("doc_id", F.lit(-1)).alias("key"), "doc_id", F.col("text").cast("binary").alias("text"))
     keyed = texts.select(F.col("key").alias("doc_id"), "text")
-    partitions = shuffle_partitions(spark)
+    partitions = PARTS_PER_PARTITION * shuffle_partitions(spark)
     packed = keyed.mapInArrow(_pack(partitions, window, minimiser_words, frequent_runs(keyed, minimiser_words)), _PACKED)
     covered = packed.repartitionById(partitions, F.col("part")).mapInArrow(_mark(window), "doc_id long, start long, end long")
     cuts = covered.groupBy(F.col("doc_id").alias("key")).agg(F.collect_list(F.struct("start", "end")).alias("cuts"))
