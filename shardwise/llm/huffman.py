@@ -51,8 +51,8 @@ class Codebook:
         slots = 1 << (self.max_bits - sizes)
         self.codes = np.zeros(len(self.lengths), np.uint64)
         self.codes[self.order] = (np.cumsum(slots) - slots) >> (self.max_bits - sizes)
-        # Every value of max_bits bits leads to the id whose code it starts with.
-        self.table = np.repeat(self.order, slots).astype(np.int32)
+        # Every value of max_bits bits leads to the id whose code it starts with, and the code's length.
+        self.table = np.repeat(self.order << 5 | sizes, slots).astype(np.int32)
 
     def encode(self, ids: np.ndarray, first: np.ndarray) -> tuple[bytes, np.ndarray, np.ndarray]:
         """Code sequences that start at ``first``; each begins on a whole byte.
@@ -82,12 +82,12 @@ class Codebook:
         at, left = bits[order].astype(np.int64), counts[order]
         out = np.empty(int(counts.sum()), np.int32)
         to = (np.cumsum(counts) - counts)[order]
-        drop = 32 - self.max_bits
+        drop, shorter = 32 - self.max_bits, -left
         for step in range(int(left[0]) if len(left) else 0):
-            n = int(np.searchsorted(-left, -step, side="left"))
+            n = int(np.searchsorted(shorter, -step, side="left"))
             here = at[:n]
             seen = windows[here >> 3].astype(np.uint32) << (here & 7).astype(np.uint32) >> np.uint32(drop)
-            ids = self.table[seen]
-            out[to[:n] + step] = ids
-            at[:n] += self.lengths[ids]
+            found = self.table[seen]
+            out[to[:n] + step] = found >> 5
+            at[:n] += found & 31
         return out

@@ -9,6 +9,7 @@ middle and decode many runs at once.
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -19,12 +20,14 @@ from pyspark.sql import functions as F
 
 from shardwise.llm.huffman import CHECKPOINT_IDS, Codebook, code_lengths
 from shardwise.llm.storage import Scratch
-from shardwise.llm.words import byte_set, distinct_pieces, ranges, slices, text_buffer
+from shardwise.llm.words import Remembered, byte_set, distinct_pieces, ranges, slices, text_buffer
 from shardwise.session import read_table, shuffle_partitions
 
 END_ID = 2
 TOKENIZER_FILE = "byte_bpe_50k.json"
 BLOCK_BYTES = 1 << 20
+# Longer slices repeat more of their pieces.
+TEXT_SLICE_BYTES = 12 << 20
 # Pieces of text whose ids a Python worker remembers.
 REMEMBERED_PIECES = 800_000
 
@@ -38,19 +41,24 @@ _VISIBLE = byte_set((0x21, 0x7E))
 _SOLID = byte_set((0x21, 0x7E), (0xC3, 0xDF), (0xE4, 0xF4))
 _LETTER = byte_set((0x41, 0x5A), (0x61, 0x7A))
 
+# Second bytes of the letters À to ÿ; the multiplication and division signs lie among them.
+_ACCENTED = byte_set((0x80, 0x96), (0x98, 0xB6), (0xB8, 0xBF))
+
 
 def piece_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Places where a byte-level tokenizer always starts a new piece, whatever stands around them.
 
     These are texts' starts, a space before a visible character, a full stop or
-    comma after a letter, and both sides of a single line break between visible ones.
+    comma after a Latin letter, and both sides of a single line break between visible ones.
     """
     if not len(data):
         return np.zeros(0, np.int64)
     cut = np.zeros(len(data), bool)
     after, before = data[1:], data[:-1]
     cut[:-1] = (before == 0x20) & _SOLID[after]
-    cut[1:] |= _LETTER[before] & ((after == 0x2E) | (after == 0x2C))
+    mark = np.flatnonzero((after == 0x2E) | (after == 0x2C)) + 1
+    last, lead = data[mark - 1], data[mark - 2]
+    cut[mark[_LETTER[last] | (mark > 1) & (lead == 0xC3) & _ACCENTED[last]]] = True
     line = np.flatnonzero(data[1:-1] == 0x0A) + 1
     line = line[_VISIBLE[data[line - 1]] & _SOLID[data[line + 1]]]
     cut[line] = cut[line + 1] = True
@@ -66,28 +74,29 @@ class PieceEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.seen: dict[bytes, bytes] = {}
+        self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
+        self.seen = Remembered(REMEMBERED_PIECES)
+
+    def _find(self, pieces: list[bytes]) -> Iterator[bytes]:
+        for at in range(0, len(pieces), 20_000):
+            texts = [piece.decode("utf-8", "replace") for piece in pieces[at : at + 20_000]]
+            for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False):
+                yield array("H" if self.width == 2 else "I", found.ids).tobytes()
 
-    def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all texts end to end, and the number of ids of each text."""
+    def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of all texts end to end, the number of ids of each text, and how often each id occurs."""
         starts = piece_starts(data, offsets)
         if not len(starts):
-            return np.zeros(0, np.uint32), np.zeros(len(offsets) - 1, np.int64)
+            return np.zeros(0, f"u{self.width}"), np.zeros(len(offsets) - 1, np.int64), np.zeros(1, np.int64)
         distinct, which = distinct_pieces(data, starts)
-        if len(self.seen) > REMEMBERED_PIECES:
-            self.seen.clear()
-        new = [x for x in distinct if x not in self.seen]
-        for at in range(0, len(new), 20_000):
-            some = new[at : at + 20_000]
-            for piece, found in zip(some, self.tokenizer.encode_batch_fast([x.decode("utf-8", "replace") for x in some], add_special_tokens=False)):
-                self.seen[piece] = np.array(found.ids, np.uint32).tobytes()
-        parts = [self.seen[x] for x in distinct]
-        flat = np.frombuffer(b"".join(parts), np.uint32)
-        sizes = np.fromiter(map(len, parts), np.int64, len(parts)) // 4
+        parts = self.seen.look_up(distinct, self._find)
+        flat = np.frombuffer(b"".join(parts), f"u{self.width}")
+        sizes = np.fromiter(map(len, parts), np.int64, len(parts)) // self.width
+        counts = np.bincount(flat, np.repeat(np.bincount(which, minlength=len(parts)), sizes)).astype(np.int64)
         heads = (np.cumsum(sizes) - sizes)[which]
         sizes = sizes[which]
         ends = np.append(0, np.cumsum(sizes))
-        return flat[ranges(heads, sizes)], np.diff(ends[np.searchsorted(starts, offsets)])
+        return flat[ranges(heads, sizes)], np.diff(ends[np.searchsorted(starts, offsets)]), counts
 
 
 @lru_cache(maxsize=2)
@@ -99,14 +108,18 @@ def _tokenize(path: str, end_id: int):
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(path)
         for batch in batches:
-            for rows in slices(batch, "text"):
-                ids, counts = encoder.encode(*text_buffer(rows.column("text")))
-                ids = np.insert(ids, np.cumsum(counts), end_id)
-                narrow = ids.astype(np.uint16 if encoder.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32)
-                edges = np.append(0, np.cumsum(counts + 1)) * narrow.itemsize
-                packed = pa.Array.from_buffers(pa.binary(), len(counts), [None, pa.py_buffer(edges.astype(np.int32)), pa.py_buffer(narrow)])
+            for rows in slices(batch, "text", TEXT_SLICE_BYTES):
+                ids, sizes, counts = encoder.encode(*text_buffer(rows.column("text")))
+                ids = np.insert(ids, np.cumsum(sizes), end_id)
+                counts = np.pad(counts, (0, max(0, end_id + 1 - len(counts))))
+                counts[end_id] += len(sizes)
+                edges = np.append(0, np.cumsum(sizes + 1)) * encoder.width
+                packed = pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(edges.astype(np.int32)), pa.py_buffer(ids)])
+                used = np.flatnonzero(counts)
+                counted = [np.stack((used, counts[used])).tobytes(), *[None] * (len(sizes) - 1)]
                 yield pa.RecordBatch.from_arrays(
-                    [rows.column("doc_id"), pa.array(np.full(len(counts), narrow.itemsize, np.int32)), packed], names=["doc_id", "width", "ids"]
+                    [rows.column("doc_id"), pa.array(np.full(len(sizes), encoder.width, np.int32)), packed, pa.array(counted, pa.binary())],
+                    names=["doc_id", "width", "ids", "counts"],
                 )
 
     return tokenize
@@ -118,13 +131,14 @@ def _ids_of(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data.tobytes(), f"<u{width}"), offsets // width
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _unpack_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sum the counts that came with each slice of texts."""
     total = np.zeros(0, np.int64)
     for batch in batches:
-        for rows in slices(batch, "ids"):
-            found = np.bincount(_ids_of(rows)[0])
-            total = np.pad(total, (0, max(0, len(found) - len(total))))
-            total[: len(found)] += found
+        for packed in batch.column("counts").to_pylist():
+            ids, counts = np.frombuffer(packed, np.int64).reshape(2, -1)
+            total = np.pad(total, (0, max(0, int(ids[-1]) + 1 - len(total))))
+            total[ids] += counts
     used = np.flatnonzero(total)
     yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["id", "n"])
 
@@ -187,17 +201,18 @@ def write_token_files(documents: DataFrame, path: str, tokenizer_path: str, end_
     spark = documents.sparkSession
     scratch = Scratch(spark)
     tokens = scratch.table(
-        documents.select("doc_id", "text").mapInArrow(_tokenize(tokenizer_path, end_id), "doc_id long, width int, ids binary"), "tokens"
+        documents.select("doc_id", "text").mapInArrow(_tokenize(tokenizer_path, end_id), "doc_id long, width int, ids binary, counts binary"), "tokens", "snappy"
     )
     # One row per id of the vocabulary, however large the corpus.
-    counted = tokens.mapInArrow(_count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).collect()
+    slices_counted = tokens.select("counts").where("counts is not null")
+    counted = slices_counted.mapInArrow(_unpack_counts, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).collect()
     counts = np.zeros(max((row["id"] for row in counted), default=0) + 1, np.int64)
     counts[[row["id"] for row in counted]] = [row["n"] for row in counted]
     lengths = code_lengths(counts)
     book = [(int(i), int(lengths[i])) for i in np.flatnonzero(lengths)]
     spark.createDataFrame(book, "id int, bits int").coalesce(1).write.parquet(f"{path}/codebook")
     (
-        tokens.mapInArrow(_code(lengths), "doc_id long, n long, marks binary, codes binary")
+        tokens.select("doc_id", "width", "ids").mapInArrow(_code(lengths), "doc_id long, n long, marks binary, codes binary")
         .repartitionByRange(shuffle_partitions(spark), "doc_id").sortWithinPartitions("doc_id")
         .mapInArrow(_build_blocks, _BLOCKS)
         .write.option("compression", "none").parquet(f"{path}/blocks")

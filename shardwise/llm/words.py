@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -74,6 +74,19 @@ class Words:
         starts, ends = np.flatnonzero(opens), np.flatnonzero(closes) + 1
         return cls(starts, ends, _hashes(data, starts, ends), np.searchsorted(starts, offsets))
 
+    @classmethod
+    def of_many(cls, data: np.ndarray, offsets: np.ndarray, table: np.ndarray) -> Words:
+        """The same for more bytes than one slice, a slice of texts at a time."""
+        parts, start, n = [], 0, 0
+        while start < len(offsets) - 1:
+            stop = max(start + 1, int(np.searchsorted(offsets, offsets[start] + SLICE_BYTES, side="right")) - 1)
+            low = offsets[start]
+            words = cls.of(data[low : offsets[stop]], offsets[start : stop + 1] - low, table)
+            parts.append((words.starts + low, words.ends + low, words.hashes, words.first[:-1] + n))
+            start, n = stop, n + len(words.starts)
+        starts, ends, hashes, first = map(np.concatenate, zip(*parts))
+        return cls(starts, ends, hashes, np.append(first, n))
+
     def text_of(self) -> np.ndarray:
         """Index of the text that holds each word."""
         return np.repeat(np.arange(len(self.first) - 1), np.diff(self.first))
@@ -137,3 +150,29 @@ def byte_set(*spans: tuple[int, int]) -> np.ndarray:
     for low, high in spans:
         table[low : high + 1] = True
     return table
+
+
+class Remembered:
+    """Values found for the keys met most lately: at least ``size`` of them, at most about twice as many."""
+
+    def __init__(self, size: int) -> None:
+        self.size = size
+        self.young: dict = {}
+        self.old: dict = {}
+
+    def look_up(self, keys: list, find: Callable[[list], Iterable]) -> list:
+        """The value of each key; ``find`` gives those of keys that aren't remembered."""
+        if len(self.young) > self.size:
+            self.old, self.young = self.young, {}
+        values = list(map(self.young.get, keys))
+        missing = [i for i, value in enumerate(values) if value is None]
+        new = []
+        for i in missing:
+            value = self.old.get(keys[i])
+            if value is None:
+                new.append(i)
+            else:
+                values[i] = self.young[keys[i]] = value
+        for i, value in zip(new, find([keys[i] for i in new])):
+            values[i] = self.young[keys[i]] = value
+        return values
