@@ -25,8 +25,8 @@ GRAM_SIZES = (3, 4, 5)
 BUCKETS = 1 << 17
 DIMENSIONS = 8
 # The model is fitted on at most this many labelled documents of each class.
-FIT_ROWS_PER_CLASS = 3000
-FIT_BYTES_PER_ROW = 20_000
+FIT_ROWS_PER_CLASS = 2500
+FIT_BYTES_PER_ROW = 10_000
 THRESHOLD = 0.3
 # Small samples are gone over again until each pass makes about this many steps.
 LEAST_STEPS = 200
@@ -75,8 +75,10 @@ class ToxicityModel:
 
     def passages(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The highest passage mean of each text; 0 for a text without words."""
-        words = Words.of(_LOWER[data], offsets, _TABLE)
         out = np.zeros(len(offsets) - 1)
+        if not len(data):
+            return out
+        words = Words.of_many(_LOWER[data], offsets, _TABLE)
         if not len(words.starts):
             return out
         sample, which = _distinct(words)
@@ -110,7 +112,7 @@ def fit(texts: list[bytes], labels: np.ndarray, seed: int = 0) -> ToxicityModel:
     rng = np.random.default_rng(seed)
     data = _LOWER[np.frombuffer(b"".join(texts), np.uint8)]
     offsets = np.cumsum([0, *map(len, texts)])
-    words = Words.of(data, offsets, _TABLE)
+    words = Words.of_many(data, offsets, _TABLE)
     sample, which = _distinct(words)
     grams, counts = subwords(data, words.starts[sample], words.ends[sample])
     heads = np.cumsum(counts) - counts
