@@ -18,17 +18,19 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shardwise.llm.words import byte_set, distinct_pieces, ranges, slices, text_buffer
+from shardwise.llm.words import Remembered, byte_set, distinct_pieces, ranges, slices, text_buffer
 from shardwise.session import read_table
 
 MODEL_FILE = "piece_bpe_32k.model"
 BEST = 3
 # Log-probability of one byte of a character that has no piece.
 BYTE_SCORE = -25.0
-REMEMBERED_STRETCHES = 800_000
+REMEMBERED_STRETCHES = 300_000
+TEXT_SLICE_BYTES = 5 << 20
 
 _LETTER = byte_set((0x41, 0x5A), (0x61, 0x7A))
 _MARK = byte_set((0x00, 0x1F), (0x21, 0x40), (0x5B, 0x60), (0x7B, 0x7F))
@@ -42,6 +44,10 @@ def stretch_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     cut[offsets[:-1][offsets[:-1] < len(data)]] = True
     return np.flatnonzero(cut)
 
+# Replace so many ids, from this place on, by others.
+Change = tuple[int, int, list[int]]
+_ENCODED = "doc_id long, ids array<int>, segmentations array<struct<score: double, changes: array<struct<at: int, size: int, ids: array<int>>>>>"
+
 
 class PieceLattice:
     """Pieces of one model with their log-probabilities.
@@ -64,18 +70,21 @@ class PieceLattice:
         # Pieces by their text, and None for text that only begins one.
         self.tree = dict.fromkeys(piece[:n] for piece in self.pieces for n in range(1, len(piece))) | self.pieces
         self.bytes = [0] * 256
-        self.text_of = [b""] * len(ids)
+        texts = [b""] * len(ids)
         for i in ids:
             if model.is_byte(i):
                 value = int(model.id_to_piece(i)[1:-1], 16)
-                self.bytes[value], self.text_of[i] = i, bytes([value])
+                self.bytes[value], texts[i] = i, bytes([value])
         for piece, ((i,), _) in self.pieces.items():
-            self.text_of[i] = piece.encode()
+            texts[i] = piece.encode()
+        self.text_bytes = np.frombuffer(b"".join(texts), np.uint8)
+        self.text_sizes = np.array(list(map(len, texts)))
+        self.text_starts = np.cumsum(self.text_sizes) - self.text_sizes
         for piece in self.pieces:
             raw = np.frombuffer(piece.encode(), np.uint8)
             if len(stretch_starts(raw, np.array([0, len(raw)]))) > 1:
                 raise ValueError(f"piece {piece!r} reaches over a place where texts are cut")
-        self.known: dict[bytes, tuple[float, bytes, float]] = {}
+        self.known = Remembered(REMEMBERED_STRETCHES)
 
     def _edges(self, text: str) -> tuple[list[list[tuple[int, float, tuple[int, ...]]]], list[float]]:
         """Pieces that end at each place of a stretch, and the best score of the text before each place."""
@@ -100,8 +109,8 @@ class PieceLattice:
                     ahead[end] = here + score
         return into, ahead
 
-    def first(self, text: str) -> tuple[float, bytes, float]:
-        """Score and ids of the best segmentation, and how much worse the second best is.
+    def first(self, text: str) -> bytes:
+        """Score of the best segmentation, how much worse the second best is, and the best's ids, packed.
 
         The second best uses a piece that the best does not, so it is the best
         way through any such piece.
@@ -123,7 +132,7 @@ class PieceLattice:
                     parts.append(ids)
                 elif through > second:
                     second = through
-        return ahead[-1], array("i", [i for ids in reversed(parts) for i in ids]).tobytes(), ahead[-1] - second
+        return array("d", (ahead[-1], ahead[-1] - second)).tobytes() + array("i", [i for ids in reversed(parts) for i in ids]).tobytes()
 
     def search(self, text: str) -> list[tuple[float, bytes]]:
         """Up to ``best`` segmentations of a stretch: score and ids, best first."""
@@ -143,40 +152,39 @@ class PieceLattice:
                 heapq.heappush(queue, (-(ahead[start] + behind + score), start, behind + score, (ids, path)))
         return out
 
-    def encode(self, data: np.ndarray, offsets: np.ndarray) -> list[list[tuple[float, np.ndarray]]]:
-        """Up to ``best`` (score, ids) of each text, best first."""
+    def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[list[tuple[float, list[Change]]]]]:
+        """Best ids of all texts end to end, their number per text, and up to ``best`` segmentations of each text.
+
+        A segmentation is its score and its changes to the best ids; the first has none.
+        """
         sizes = np.diff(offsets)
         full = np.flatnonzero(sizes)
-        out: list[list[tuple[float, np.ndarray]]] = [[(0.0, np.zeros(0, np.int32))] for _ in sizes]
+        out: list[list[tuple[float, list[Change]]]] = [[(0.0, [])] for _ in sizes]
         if not len(full):
-            return out
+            return np.zeros(0, np.int32), np.zeros(len(sizes), np.int64), out
         data = np.insert(data, offsets[:-1][full], 0x20)  # the space that a first word has in the vocabulary
         offsets = np.append(0, np.cumsum(sizes[full] + 1))
         starts = stretch_starts(data, offsets)
         distinct, which = distinct_pieces(data, starts)
-        if len(self.known) > REMEMBERED_STRETCHES:
-            self.known.clear()
-        for stretch in distinct:
-            if stretch not in self.known:
-                self.known[stretch] = self.first(stretch.decode("utf-8", "replace"))
-        found = [self.known[stretch] for stretch in distinct]
-        ids = np.frombuffer(b"".join([x[1] for x in found]), np.int32)
-        lengths = np.array([len(x[1]) // 4 for x in found])
-        scores = np.array([x[0] for x in found])
-        gaps = np.array([x[2] for x in found])[which]
-        ids = ids[ranges((np.cumsum(lengths) - lengths)[which], lengths[which])]
+        found = self.known.look_up(distinct, lambda new: (self.first(stretch.decode("utf-8", "replace")) for stretch in new))
+        packed = np.frombuffer(b"".join(found), np.int32)
+        lengths = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        heads = np.cumsum(lengths) - lengths
+        scores, gaps = packed[heads[:, None] + np.arange(4)].view(np.float64).T
+        lengths -= 4
+        gaps = gaps[which]
+        ids = packed[ranges(heads[which] + 4, lengths[which])]
         places = np.append(0, np.cumsum(lengths[which]))
         first = np.searchsorted(starts, offsets)
         totals = np.add.reduceat(scores[which], first[:-1])
         for row, start, end, total in zip(full.tolist(), first[:-1].tolist(), first[1:].tolist(), totals.tolist()):
-            best = ids[places[start] : places[end]]
             # Other choices matter only at the best - 1 stretches where the second costs least.
             near = np.arange(start, end)
             if len(near) >= self.best:
                 near = np.argpartition(gaps[start:end], self.best - 2)[: self.best - 1] + start if self.best > 1 else near[:0]
             choices: list[tuple[float, tuple]] = [(0.0, ())]
             for i in sorted(near.tolist()):
-                score, chosen, _ = found[which[i]]
+                score, chosen = float(scores[which[i]]), found[which[i]][16:]
                 others = [x for x in self.search(distinct[which[i]].decode("utf-8", "replace")) if x[1] != chosen]
                 each = [(score, chosen), *others[: self.best - 1]]
                 choices = heapq.nsmallest(
@@ -185,20 +193,20 @@ class PieceLattice:
                      for loss, swaps in choices for rank, (score, other) in enumerate(each)],
                     key=lambda choice: choice[0],
                 )
-            out[row] = [(total - loss, self._swap(best, swaps, places, start)) for loss, swaps in choices]
-        return out
-
-    @staticmethod
-    def _swap(best: np.ndarray, swaps: tuple, places: np.ndarray, start: int) -> np.ndarray:
-        parts, at = [], 0
-        for i, other in swaps:
-            parts += [best[at : places[i] - places[start]], np.frombuffer(other, np.int32)]
-            at = places[i + 1] - places[start]
-        return np.concatenate([*parts, best[at:]]) if swaps else best
-
-    def decode(self, ids: list[int]) -> bytes:
-        """UTF-8 text of a segmentation, without the space put before the first word."""
-        return b"".join(map(self.text_of.__getitem__, ids))[1:]
+            out[row] = [
+                (total - loss, [(int(places[i] - places[start]), int(places[i + 1] - places[i]), np.frombuffer(other, np.int32).tolist()) for i, other in swaps])
+                for loss, swaps in choices
+            ]
+        n_ids = np.zeros(len(sizes), np.int64)
+        n_ids[full] = np.diff(places[first])
+        return ids, n_ids, out
+
+    def decode(self, ids: np.ndarray, edges: np.ndarray) -> list[bytes]:
+        """UTF-8 texts of ids cut at ``edges``, without the space put before each first word."""
+        sizes = self.text_sizes[ids]
+        raw = self.text_bytes[ranges(self.text_starts[ids], sizes)].tobytes()
+        ends = np.append(0, np.cumsum(sizes))[edges].tolist()
+        return [raw[s + 1 : e] for s, e in zip(ends, ends[1:])]
 
 
 @lru_cache(maxsize=2)
@@ -207,42 +215,46 @@ def _lattice(path: str, best: int) -> PieceLattice:
 
 
 def encode_pieces(documents: DataFrame, model_path: str, best: int = BEST) -> DataFrame:
-    """doc_id and ``segmentations``: up to ``best`` (score, ids), best first, of every whole text.
+    """doc_id, ``ids`` of the best segmentation, and ``segmentations``: up to ``best`` of every whole text.
 
-    A null or empty text has one segmentation without ids.  Rows that repeat a
-    doc_id each come out; other columns are left behind.  The model file must lie at
-    ``model_path`` on every machine.
+    Each segmentation has a score and the changes that turn ``ids`` into it: from
+    ``at`` on, ``size`` ids are replaced by others.  A null or empty text has one
+    segmentation without ids.  Rows that repeat a doc_id each come out; other
+    columns are left behind.  The model file must lie at ``model_path`` on every machine.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lattice = _lattice(model_path, best)
+        change = pa.struct([("at", pa.int32()), ("size", pa.int32()), ("ids", pa.list_(pa.int32()))])
+        kind = pa.list_(pa.struct([("score", pa.float64()), ("changes", pa.list_(change))]))
         for batch in batches:
-            for rows in slices(batch, "text"):
-                found = lattice.encode(*text_buffer(rows.column("text")))
-                flat = [x for each in found for x in each]
-                sizes = np.cumsum([0, *(len(ids) for _, ids in flat)]).astype(np.int32)
-                ids = pa.ListArray.from_arrays(pa.array(sizes), pa.array(np.concatenate([x for _, x in flat])))
-                each = pa.StructArray.from_arrays([pa.array([s for s, _ in flat], pa.float64()), ids], names=["score", "ids"])
-                ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
-                yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.ListArray.from_arrays(pa.array(ends), each)], names=["doc_id", "segmentations"])
+            for rows in slices(batch, "text", TEXT_SLICE_BYTES):
+                ids, sizes, found = lattice.encode(*text_buffer(rows.column("text")))
+                edges = pa.array(np.append(0, np.cumsum(sizes)).astype(np.int32))
+                others = [[(score, [dict(zip(("at", "size", "ids"), c)) for c in changes]) for score, changes in each] for each in found]
+                segmentations = pa.array([[{"score": score, "changes": changes} for score, changes in each] for each in others], kind)
+                yield pa.RecordBatch.from_arrays(
+                    [rows.column("doc_id"), pa.ListArray.from_arrays(edges, pa.array(ids.astype(np.int32))), segmentations],
+                    names=["doc_id", "ids", "segmentations"],
+                )
 
-    return documents.select("doc_id", "text").mapInArrow(encode, "doc_id long, segmentations array<struct<score: double, ids: array<int>>>")
+    return documents.select("doc_id", "text").mapInArrow(encode, _ENCODED)
 
 
-def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
-    """Add ``text``, decoded from the best segmentation, to a table that ``encode_pieces`` made."""
+def decode_pieces(ids: Column | str, model_path: str) -> Column:
+    """The text of a column of piece ids."""
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf("string")
+    def decode(column: pa.Array) -> pa.Array:
         lattice = _lattice(model_path, BEST)
-        for batch in batches:
-            column = batch.column("segmentations")
-            firsts = column.offsets.to_numpy()[:-1]
-            ids = column.values.field("ids")
-            texts = [lattice.decode(ids[int(i)].values.to_numpy().tolist()) for i in firsts]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())], names=[*batch.schema.names, "raw"])
+        out = []
+        for at in range(0, len(column), 500):
+            part = column.slice(at, 500)
+            edges = np.append(0, np.cumsum(pc.fill_null(pc.list_value_length(part), 0).to_numpy()))
+            out += lattice.decode(part.flatten().to_numpy(), edges)
+        return pa.array([text.decode("utf-8", "replace") for text in out], pa.string())
 
-    schema = "doc_id long, segmentations array<struct<score: double, ids: array<int>>>, raw binary"
-    return encoded.select("doc_id", "segmentations").mapInArrow(decode, schema).withColumn("text", F.col("raw").cast("string")).drop("raw")
+    return decode(ids)
 
 
 def model_file(model_dir: str | None = None) -> str:
@@ -252,5 +264,5 @@ def model_file(model_dir: str | None = None) -> str:
 def piece_segmentations(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
     """The N best piece sequences of every document, with a checksum of the text decoded from the best."""
     encoded = encode_pieces(read_table(spark, tables_dir, "documents"), model_file(model_dir))
-    decoded = decode_pieces(encoded, model_file(model_dir))
-    return decoded.select("doc_id", "segmentations", F.crc32("text").alias("decoded_crc32"))
+    decoded = decode_pieces("ids", model_file(model_dir))
+    return encoded.select("doc_id", "ids", "segmentations", F.crc32(decoded).alias("decoded_crc32"))
