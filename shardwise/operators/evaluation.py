@@ -112,10 +112,11 @@ def curve_areas_from_counts(per_score: DataFrame, score: str, by: Sequence[str]
         F.first("fp_total").alias("N"),
     )
     P, N = F.col("P").cast("double"), F.col("N").cast("double")
+    none = F.coalesce(P, F.lit(0.0)) == 0  # an empty table has no positives either
     return sums.select(
         *by,
-        F.when(P == 0, 0.0).when(N == 0, 1.0).otherwise(F.col("roc") / (P * N)).alias("auc_roc"),
-        F.when(P == 0, 0.0).otherwise(F.col("pr") / P).alias("auc_pr"),
+        F.when(none, 0.0).when(N == 0, 1.0).otherwise(F.col("roc") / (P * N)).alias("auc_roc"),
+        F.when(none, 0.0).otherwise(F.col("pr") / P).alias("auc_pr"),
     )
 
 
@@ -146,11 +147,15 @@ def auc_roc_binned(p: DataFrame, label: str = "label", score: str = "score", num
 
 def evaluation_report(p: DataFrame, run_id: str, label: str = "label", score: str = "score",
                       prediction: str = "prediction", by: Sequence[str] = ()) -> DataFrame:
-    """One row per group with both areas, accuracy, weighted metrics, confusion counts and class-1 metrics."""
-    keyed = p.withColumn("run_id", F.lit(run_id)) if not by else p
+    """One row per group with both areas, accuracy, weighted metrics, confusion counts and class-1 metrics.
+
+    Without groups there is always one row, also for an empty table.
+    """
     keys = list(by) or ["run_id"]
-    metrics = class_metrics(keyed, keys, label, prediction)
-    areas = curve_areas(keyed, keys, label, score)
+    metrics = class_metrics(p, by, label, prediction)
+    areas = curve_areas(p, by, label, score)
+    if not by:
+        metrics, areas = (x.withColumn("run_id", F.lit(run_id)) for x in (metrics, areas))
     joined = metrics.join(areas, keys, "inner")
     return joined.select(
         *keys,

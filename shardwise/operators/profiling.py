@@ -162,23 +162,16 @@ def approx_distinct_columns(df: DataFrame, cols: Sequence[str], rsd: float = 0.0
 
 def approx_quantiles(df: DataFrame, cols: Sequence[str], qs: Sequence[float], accuracy: int = 10_000,
                      out_type: str = "int") -> DataFrame:
-    """Approximate quantiles of several columns in one pass (rank error about 1/accuracy)."""
+    """Approximate quantiles of several columns in one pass (rank error about 1/accuracy); NULL where a column has no value."""
     wide = df.agg(
         *[F.percentile_approx(c, list(qs), accuracy).alias(c) for c in cols]
     )
-    qarr = F.array(*[F.lit(float(q)) for q in qs])
-    structs = [
-        F.struct(F.lit(c).alias("column_name"), F.arrays_zip(qarr.alias("q"), F.col(c).alias("v")).alias("z"))
-        for c in cols
+    points = [
+        F.struct(F.lit(c).alias("column_name"), F.lit(float(q)).alias("q"),
+                 F.get(F.col(c), F.lit(i)).cast(out_type).alias("quantile_value"))
+        for c in cols for i, q in enumerate(qs)
     ]
-    exploded = wide.select(F.explode(F.array(*structs)).alias("s")).select(
-        "s.column_name", F.explode_outer("s.z").alias("p")
-    )
-    return exploded.select(
-        "column_name",
-        F.col("p.q").alias("q"),
-        F.col("p.v").cast(out_type).alias("quantile_value"),
-    )
+    return wide.select(F.inline(F.array(*points)))
 
 
 def unparseable_cells(df: DataFrame, keys: Sequence[str], cols: Sequence[str]) -> DataFrame:

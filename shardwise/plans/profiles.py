@@ -8,6 +8,7 @@ constants state the same results for DuckDB.
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,7 +17,7 @@ from shardwise.functions.cells import parse_int
 from shardwise.operators import cleaning, profiling
 from shardwise.plans import duck_sql as q
 from shardwise.plans.inputs import landed_rows
-from shardwise.session import committed, work_dir
+from shardwise.session import work_dir
 from shardwise.sources.feature_store import read_feature_table, write_feature_table
 
 log = logging.getLogger(__name__)
@@ -31,30 +32,16 @@ def features_with_node(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.prepare_features(landed_rows(spark, tables_dir), keep=["node_id", *KEY])
 
 
-def feature_table_path(spark: SparkSession, tables_dir: str) -> str:
-    return work_dir(spark, tables_dir, "features")
+def written_features(spark: SparkSession, tables_dir: str, node: str | None = None) -> DataFrame:
+    """Write the feature table of all landed rows, partitioned by node, and read it or one node's part.
 
-
-def build_feature_table(spark: SparkSession, tables_dir: str) -> str:
-    """Write the feature table of all landed rows, partitioned by node; returns its path."""
-    path = feature_table_path(spark, tables_dir)
-    write_feature_table(features_with_node(spark, tables_dir), path)
-    return path
-
-
-def written_features(spark: SparkSession, tables_dir: str, node: str | None = None,
-                     rebuild: bool = False) -> DataFrame:
-    """The written feature table, optionally one node's part.
-
-    The table is built when ``rebuild`` is set or no complete table exists
-    yet; otherwise the committed table is reused, so DataFrames handed out
-    earlier keep reading valid files.
+    Every run writes a folder of its own, so the result follows the current
+    input, and DataFrames of earlier runs keep the files they read.
     """
-    path = feature_table_path(spark, tables_dir)
-    if rebuild or not committed(spark, path):
-        build_feature_table(spark, tables_dir)
-    df = read_feature_table(spark, path, node)
-    return df.select("node_id", *KEY, *[c for c in df.columns if c not in ("node_id", *KEY)])
+    features = features_with_node(spark, tables_dir)
+    path = work_dir(spark, tables_dir, "features", uuid.uuid4().hex)
+    write_feature_table(features, path)
+    return read_feature_table(spark, path, node, features.schema).select(*features.columns)
 
 
 def clean_census_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -67,7 +54,7 @@ CLEAN_CENSUS_ROWS_SQL = f"SELECT row_id, batch_id, line_no, {q.cleaned_select()}
 
 def prepare_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the feature table of all landed rows and return its 14 feature columns."""
-    df = written_features(spark, tables_dir, rebuild=True)
+    df = written_features(spark, tables_dir)
     log.info("feature table schema: %s", df.schema.simpleString())
     return df.drop("node_id")
 

@@ -1,9 +1,8 @@
 """Model jobs: feature statistics, encoded vectors, training, tuning, per-node runs and scoring.
 
-All jobs read the written feature table (built once from the landed rows),
-split it with the seeded holdout draw, and fit every statistic on training
-rows only.  Fitted models are saved under the job folder, so the holdout
-predictions and the evaluation of one run come from the same model.
+All jobs derive features from the rows landed so far, split them with the seeded
+holdout draw, and fit every statistic on training rows only.  Nothing is taken
+over from earlier runs, so results follow the input as it grows.
 """
 
 from __future__ import annotations
@@ -20,9 +19,9 @@ from pyspark.sql import functions as F
 from shardwise.operators import evaluation, features, modeling, ordering
 from shardwise.operators.features import CENSUS
 from shardwise.plans.inputs import param_grid
-from shardwise.plans.profiles import written_features
+from shardwise.plans.profiles import features_with_node
 from shardwise.plans.requests import REQUEST_KEY, prepare_request_features
-from shardwise.session import committed, work_dir
+from shardwise.session import work_dir
 from shardwise.sources.metrics_store import read_metrics, write_metrics
 
 log = logging.getLogger(__name__)
@@ -39,7 +38,8 @@ PRECISE_TOL = 1e-12
 
 
 def _feature_rows(spark: SparkSession, tables_dir: str, node: str | None = None) -> DataFrame:
-    return written_features(spark, tables_dir, node=node)
+    rows = features_with_node(spark, tables_dir)
+    return rows if node is None else rows.where(F.col("node_id") == node)
 
 
 def _split(df: DataFrame, seed: int = 42) -> DataFrame:
@@ -97,17 +97,13 @@ def fit_logistic_coefficients(spark: SparkSession, tables_dir: str) -> DataFrame
     return spark.createDataFrame(values, "slot int, coefficient double")
 
 
-def _holdout_model(spark: SparkSession, tables_dir: str, split: DataFrame) -> PipelineModel:
-    path = work_dir(spark, tables_dir, "models", "holdout_baseline")
-    if committed(spark, f"{path}/metadata"):
-        return PipelineModel.load(path)
+def _holdout_model(split: DataFrame) -> PipelineModel:
+    """The baseline model fitted on the training rows of ``split``."""
     train = split.where("is_train").cache()
     try:
-        model = modeling.fit_pipeline(train)
+        return modeling.fit_pipeline(train)
     finally:
         train.unpersist()
-    model.write().overwrite().save(path)
-    return model
 
 
 def _record(report: DataFrame, run_id: str, started: float, extra: dict | None = None) -> DataFrame:
@@ -121,10 +117,10 @@ def train_and_evaluate(spark: SparkSession, tables_dir: str, run_id: str = ALL_R
     """Hold out 20%, fit the baseline model on the rest, evaluate the holdout and store the record."""
     started = time.monotonic()
     split = _split(_feature_rows(spark, tables_dir))
-    model = _holdout_model(spark, tables_dir, split)
+    model = _holdout_model(split)
     scored = modeling.scored_for_evaluation(model, split.where(~F.col("is_train")))
     record = _record(evaluation.evaluation_report(scored, run_id), run_id, started)
-    store = work_dir(spark, tables_dir, "run_metrics")
+    store = work_dir(spark, tables_dir, "model_run_metrics")
     write_metrics(record, store)
     return read_metrics(spark, store).where(F.col("node_id") == run_id).select(
         "node_id", *REPORT_COLUMNS, "duration_seconds"
@@ -134,7 +130,7 @@ def train_and_evaluate(spark: SparkSession, tables_dir: str, run_id: str = ALL_R
 def predict_holdout(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Label, probability of class 1 and predicted class of every test row, from the baseline model."""
     split = _split(_feature_rows(spark, tables_dir))
-    model = _holdout_model(spark, tables_dir, split)
+    model = _holdout_model(split)
     test = modeling.with_label(split.where(~F.col("is_train")))
     return modeling.predict(model, test, keep=[*KEY, "label"])
 
@@ -151,8 +147,8 @@ def train_run(spark: SparkSession, tables_dir: str, node: str | None = None) ->
     """
     run_id = node or ALL_ROWS_RUN
     started = time.monotonic()
+    split = _split(_feature_rows(spark, tables_dir, node=node)).cache()
     try:
-        split = _split(_feature_rows(spark, tables_dir, node=node)).cache()
         counts = split.groupBy().agg(
             F.count_if("is_train").alias("n_train"), F.count_if(~F.col("is_train")).alias("n_test")
         ).first()
@@ -166,9 +162,10 @@ def train_run(spark: SparkSession, tables_dir: str, node: str | None = None) ->
             started,
             {"n_train": F.lit(int(counts["n_train"])), "n_test": F.lit(int(counts["n_test"]))},
         )
-        split.unpersist()
     except Exception as exc:
         raise RuntimeError(f"training run for node {run_id!r} failed: {exc}") from exc
+    finally:
+        split.unpersist()
     write_metrics(record, work_dir(spark, tables_dir, "node_run_metrics"))
     return record
 
@@ -198,27 +195,24 @@ def _grid(spark: SparkSession, tables_dir: str) -> list[tuple[int, modeling.Pena
 
 
 def _cv_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Mean fold ROC area of every grid candidate (computed once per input and kept)."""
-    path = work_dir(spark, tables_dir, "cv_scores")
-    if not committed(spark, path):
-        split = _split(_feature_rows(spark, tables_dir))
-        train = ordering.assign_folds(split.where("is_train"), KEY, k=3).cache()
-        candidates = _grid(spark, tables_dir)
-        try:
-            scores = modeling.cross_validate(train, candidates)
-        finally:
-            train.unpersist()
-        best_id, _ = modeling.pick_best(scores)
-        by_id = dict(candidates)
-        rows = [
-            (cid, by_id[cid].reg_param, by_id[cid].elastic_net_param, by_id[cid].max_iter, float(auc), cid == best_id)
-            for cid, auc in scores
-        ]
-        spark.createDataFrame(
-            rows, "candidate_id int, reg_param double, elastic_net_param double, max_iter int, mean_auc double, "
-            "is_best boolean",
-        ).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    """Mean fold ROC area of every grid candidate, one row each."""
+    split = _split(_feature_rows(spark, tables_dir))
+    train = ordering.assign_folds(split.where("is_train"), KEY, k=3).cache()
+    candidates = _grid(spark, tables_dir)
+    try:
+        scores = modeling.cross_validate(train, candidates)
+    finally:
+        train.unpersist()
+    best_id, _ = modeling.pick_best(scores)
+    by_id = dict(candidates)
+    rows = [
+        (cid, by_id[cid].reg_param, by_id[cid].elastic_net_param, by_id[cid].max_iter, float(auc), cid == best_id)
+        for cid, auc in scores
+    ]
+    return spark.createDataFrame(
+        rows, "candidate_id int, reg_param double, elastic_net_param double, max_iter int, mean_auc double, "
+        "is_best boolean",
+    )
 
 
 def cv_candidate_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -261,7 +255,7 @@ SWEEP_THRESHOLDS = [round(0.05 * i, 2) for i in range(1, 20)]
 
 def _holdout_scored(spark: SparkSession, tables_dir: str) -> DataFrame:
     split = _split(_feature_rows(spark, tables_dir))
-    model = _holdout_model(spark, tables_dir, split)
+    model = _holdout_model(split)
     return modeling.scored_for_evaluation(model, split.where(~F.col("is_train")))
 
 
@@ -284,7 +278,7 @@ def calibration_by_score_decile(spark: SparkSession, tables_dir: str) -> DataFra
 def coefficient_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every coefficient of the baseline holdout model, named by the numeric column or category it weighs."""
     split = _split(_feature_rows(spark, tables_dir))
-    model = _holdout_model(spark, tables_dir, split)
+    model = _holdout_model(split)
     slots = modeling.coefficient_slots(model, split)
     return spark.createDataFrame(
         slots, "slot int, feature_column string, category_value string, coefficient double"
@@ -299,7 +293,7 @@ def global_model_metrics_by_node(spark: SparkSession, tables_dir: str) -> DataFr
     out for that node; the two models are compared on identical test rows.
     """
     split = _split(_feature_rows(spark, tables_dir))
-    model = _holdout_model(spark, tables_dir, split)
+    model = _holdout_model(split)
     scored = modeling.scored_for_evaluation(model, split.where(~F.col("is_train")), keep=["node_id"])
     whole = evaluation.evaluation_report(scored, "", by=["node_id"]).select(
         "node_id",

@@ -15,7 +15,6 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 # Dimension tables larger than this are joined by shuffle instead of broadcast.
 DEFAULT_BROADCAST_ROWS = 2_000_000
@@ -55,7 +54,8 @@ def work_dir(spark: SparkSession, tables_dir: str, *parts: str) -> str:
     Different input folders get different work folders, so runs over two
     inputs never overwrite each other's tables.
     """
-    tag = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:12]
+    whole = tables_dir.rstrip("/") if "://" in tables_dir else os.path.abspath(tables_dir)
+    tag = hashlib.sha1(whole.encode()).hexdigest()[:12]
     name = os.path.basename(os.path.normpath(tables_dir)) or "tables"
     base = spark.conf.get("shardwise.work.dir", None)
     if not base:
@@ -96,14 +96,5 @@ def sized_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> Da
     return df
 
 
-def committed(spark: SparkSession, path: str) -> bool:
-    """True when a table folder holds a completed write (its ``_SUCCESS`` marker)."""
-    try:
-        spark.read.text(f"{path.rstrip('/')}/_SUCCESS").limit(1).collect()
-    except AnalysisException:
-        return False
-    return True
-
-
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shardwise.sources.tables import read_parquet
 
@@ -23,12 +24,15 @@ def write_feature_table(features: DataFrame, path: str) -> None:
     features.write.mode("overwrite").partitionBy("node_id").parquet(path)
 
 
-def read_feature_table(spark: SparkSession, path: str, node: str | None = None) -> DataFrame:
+def read_feature_table(
+    spark: SparkSession, path: str, node: str | None = None, schema: T.StructType | None = None
+) -> DataFrame:
     """Feature rows of one node (only that node's partition is read), or of all nodes.
 
-    A missing table, or a node without rows, is an error that names it.
+    A missing table, or a node without rows, is an error that names it.  With a
+    schema, node ids that look like numbers stay text.
     """
-    df = read_parquet(spark, path)
+    df = read_parquet(spark, path, schema)
     if node is None:
         return df
     part = df.where(F.col("node_id") == node)

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shardwise.sources.tables import read_parquet, write_compacted
 
@@ -51,22 +52,19 @@ def stage_node(rows: DataFrame, staging_root: str, node: str) -> DataFrame:
     part.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("node_id").parquet(
         staging_root
     )
-    staged = read_parquet(rows.sparkSession, staging_root).where(F.col("node_id") == node)
+    staged = read_parquet(rows.sparkSession, staging_root, rows.schema).where(F.col("node_id") == node)
     report(f"staged node {node}", staged)
     return staged.select(*rows.columns)
 
 
 def stage_all(rows: DataFrame, staging_root: str) -> None:
-    """Stage every node's rows in one pass (each node's partition replaced)."""
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("node_id").parquet(
-        staging_root
-    )
+    """Stage every node's rows in one pass, replacing the whole table, so that vanished nodes leave nothing behind."""
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("node_id").parquet(staging_root)
 
 
-def unify(spark: SparkSession, staging_root: str, out: str, columns: Sequence[str],
-          files: int | None = None) -> DataFrame:
+def unify(spark: SparkSession, staging_root: str, out: str, schema: T.StructType, files: int | None = None) -> DataFrame:
     """Union the staged rows of all nodes by column name into one compacted table at ``out``."""
-    staged = read_parquet(spark, staging_root).select(*columns)
+    staged = read_parquet(spark, staging_root, schema).select(*schema.fieldNames())
     write_compacted(staged, out, files=files)
     unified = spark.read.parquet(out)
     report("unified table", unified)

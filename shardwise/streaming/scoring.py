@@ -11,12 +11,14 @@ the executors next to the data.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shardwise.columns import REQUEST_SCHEMA
-from shardwise.plans.requests import prepared_requests, saved_model, score_prepared
+from shardwise.plans.requests import fit_and_save_model, prepared_requests, score_prepared
 from shardwise.session import stream_path, work_dir
 
 SCORED_COLUMNS = ["request_id", "submitted_at", "probability", "prediction"]
@@ -41,7 +43,7 @@ def score_stream(
     out = f"{base.rstrip('/')}/table"
 
     def score(micro: DataFrame, epoch_id: int) -> None:
-        scored = score_prepared(model, prepared_requests(micro.dropDuplicates(["request_id"])))
+        scored = score_prepared(model, prepared_requests(micro))
         scored.select(*SCORED_COLUMNS).withColumn("epoch", F.lit(epoch_id).cast("long")).write.mode(
             "overwrite"
         ).option("partitionOverwriteMode", "dynamic").partitionBy("epoch").parquet(out)
@@ -58,7 +60,10 @@ def score_stream(
 
 
 def stream_score_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Score the scoring requests as a stream with the saved all-rows model (fitted first when absent)."""
-    model = saved_model(spark, tables_dir)
-    base = work_dir(spark, tables_dir, "stream_scored_requests")
+    """Fit the all-rows model on the rows landed so far, save it, and score all requests with it as a stream.
+
+    Every run scores into a folder of its own; ``score_stream`` continues one that is kept.
+    """
+    model = PipelineModel.load(fit_and_save_model(spark, tables_dir))
+    base = work_dir(spark, tables_dir, "stream_scored_requests", uuid.uuid4().hex)
     return score_stream(spark, model, stream_path(tables_dir, "score_requests"), base)

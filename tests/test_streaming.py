@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from shardwise.plans import loads, requests
@@ -87,7 +88,7 @@ def test_rows_per_node_hour_over_micro_batches(spark, small_dir, scratch_dir):
 
 
 def test_stream_scores_equal_batch_scores(spark, small_dir, scratch_dir):
-    model = requests.saved_model(spark, small_dir)
+    model = PipelineModel.load(requests.fit_and_save_model(spark, small_dir))
     reqs = spark.read.parquet(table_path(small_dir, "score_requests"))
     piece = F.pmod(F.col("request_id"), F.lit(3))
     for k in range(3):
