@@ -15,6 +15,7 @@ import os
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -137,10 +138,13 @@ class PieceLattice:
     def search(self, text: str) -> list[tuple[float, bytes]]:
         """Up to ``best`` segmentations of a stretch: score and ids, best first."""
         into, ahead = self._edges(text)
-        queue = [(-ahead[-1], len(text), 0.0, ())]
-        out = []
+        queue = [(-ahead[-1], 0, len(text), 0.0, ())]
+        order, visits, out = count(1), [0] * len(into), []
         while queue and len(out) < self.best:
-            _, at, behind, path = heapq.heappop(queue)
+            _, _, at, behind, path = heapq.heappop(queue)
+            visits[at] += 1
+            if visits[at] > self.best:  # as many better ways already lead on from here
+                continue
             if at == 0:
                 ids = array("i")
                 while path:
@@ -149,7 +153,7 @@ class PieceLattice:
                 out.append((behind, ids.tobytes()))
                 continue
             for start, score, ids in into[at]:
-                heapq.heappush(queue, (-(ahead[start] + behind + score), start, behind + score, (ids, path)))
+                heapq.heappush(queue, (-(ahead[start] + behind + score), next(order), start, behind + score, (ids, path)))
         return out
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[list[tuple[float, list[Change]]]]]:
