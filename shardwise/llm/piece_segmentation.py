@@ -12,6 +12,7 @@ from __future__ import annotations
 import heapq
 import math
 import os
+import zlib
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
@@ -32,6 +33,7 @@ BEST = 3
 BYTE_SCORE = -25.0
 REMEMBERED_STRETCHES = 300_000
 TEXT_SLICE_BYTES = 5 << 20
+DECODED_IDS = 200_000
 
 _LETTER = byte_set((0x41, 0x5A), (0x61, 0x7A))
 _MARK = byte_set((0x00, 0x1F), (0x21, 0x40), (0x5B, 0x60), (0x7B, 0x7F))
@@ -47,7 +49,11 @@ def stretch_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 # Replace so many ids, from this place on, by others.
 Change = tuple[int, int, list[int]]
-_ENCODED = "doc_id long, ids array<int>, segmentations array<struct<score: double, changes: array<struct<at: int, size: int, ids: array<int>>>>>"
+_ENCODED = (
+    "doc_id long, ids array<int>, "
+    "segmentations array<struct<score: double, changes: array<struct<at: int, size: int, ids: array<int>>>>>, "
+    "decoded_crc32 long"
+)
 
 
 class PieceLattice:
@@ -212,6 +218,16 @@ class PieceLattice:
         ends = np.append(0, np.cumsum(sizes))[edges].tolist()
         return [raw[s + 1 : e] for s, e in zip(ends, ends[1:])]
 
+    def checksums(self, ids: np.ndarray, edges: np.ndarray) -> np.ndarray:
+        """CRC-32 of the text decoded from each text's ids, a bounded number of ids at a time."""
+        out, start = [], 0
+        while start < len(edges) - 1:
+            stop = max(start + 1, int(np.searchsorted(edges, edges[start] + DECODED_IDS, side="right")) - 1)
+            part = self.decode(ids[edges[start] : edges[stop]], edges[start : stop + 1] - edges[start])
+            out += map(zlib.crc32, part)
+            start = stop
+        return np.array(out, np.int64)
+
 
 @lru_cache(maxsize=2)
 def _lattice(path: str, best: int) -> PieceLattice:
@@ -222,8 +238,9 @@ def encode_pieces(documents: DataFrame, model_path: str, best: int = BEST) -> Da
     """doc_id, ``ids`` of the best segmentation, and ``segmentations``: up to ``best`` of every whole text.
 
     Each segmentation has a score and the changes that turn ``ids`` into it: from
-    ``at`` on, ``size`` ids are replaced by others.  A null or empty text has one
-    segmentation without ids.  Rows that repeat a doc_id each come out; other
+    ``at`` on, ``size`` ids are replaced by others.  ``decoded_crc32`` is the CRC-32
+    of the UTF-8 text that ``ids`` decode to, so a reader can compare it with the source.
+    A null or empty text has one segmentation without ids.  Rows that repeat a doc_id each come out; other
     columns are left behind.  The model file must lie at ``model_path`` on every machine.
     """
 
@@ -234,12 +251,17 @@ def encode_pieces(documents: DataFrame, model_path: str, best: int = BEST) -> Da
         for batch in batches:
             for rows in slices(batch, "text", TEXT_SLICE_BYTES):
                 ids, sizes, found = lattice.encode(*text_buffer(rows.column("text")))
-                edges = pa.array(np.append(0, np.cumsum(sizes)).astype(np.int32))
+                edges = np.append(0, np.cumsum(sizes))
                 others = [[(score, [dict(zip(("at", "size", "ids"), c)) for c in changes]) for score, changes in each] for each in found]
                 segmentations = pa.array([[{"score": score, "changes": changes} for score, changes in each] for each in others], kind)
                 yield pa.RecordBatch.from_arrays(
-                    [rows.column("doc_id"), pa.ListArray.from_arrays(edges, pa.array(ids.astype(np.int32))), segmentations],
-                    names=["doc_id", "ids", "segmentations"],
+                    [
+                        rows.column("doc_id"),
+                        pa.ListArray.from_arrays(pa.array(edges.astype(np.int32)), pa.array(ids.astype(np.int32))),
+                        segmentations,
+                        pa.array(lattice.checksums(ids, edges)),
+                    ],
+                    names=["doc_id", "ids", "segmentations", "decoded_crc32"],
                 )
 
     return documents.select("doc_id", "text").mapInArrow(encode, _ENCODED)
@@ -267,6 +289,4 @@ def model_file(model_dir: str | None = None) -> str:
 
 def piece_segmentations(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
     """The N best piece sequences of every document, with a checksum of the text decoded from the best."""
-    encoded = encode_pieces(read_table(spark, tables_dir, "documents"), model_file(model_dir))
-    decoded = decode_pieces("ids", model_file(model_dir))
-    return encoded.select("doc_id", "ids", "segmentations", F.crc32(decoded).alias("decoded_crc32"))
+    return encode_pieces(read_table(spark, tables_dir, "documents"), model_file(model_dir))

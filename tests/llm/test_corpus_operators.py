@@ -125,8 +125,10 @@ def test_code_lengths_are_limited_and_decodable():
 def test_pieces_decode_to_the_text(docs, empty):
     model = piece_segmentation.model_file()
     encoded = piece_segmentation.encode_pieces(docs, model)
-    found = encoded.select("doc_id", piece_segmentation.decode_pieces("ids", model).alias("text"), "segmentations").collect()
+    text = piece_segmentation.decode_pieces("ids", model).alias("text")
+    found = encoded.select("doc_id", text, "segmentations", "decoded_crc32").collect()
     assert {r["doc_id"]: r["text"] for r in found} == {i: text or "" for i, text in enumerate(TEXTS)}
+    assert {r["doc_id"]: r["decoded_crc32"] for r in found} == {i: zlib.crc32((text or "").encode()) for i, text in enumerate(TEXTS)}
     assert all(s["score"] <= r["segmentations"][0]["score"] + 1e-9 for r in found for s in r["segmentations"])
     assert piece_segmentation.encode_pieces(empty, model).count() == 0
 
