@@ -1,23 +1,17 @@
 """Streaming ingest of landed census loads into the staged table.
 
-Landed rows are read as a file stream and merged into the staged table one
-micro-batch at a time (``foreachBatch``):
-
-* rows whose load is missing from the load manifest go to a quarantine table,
-  in a partition of their micro-batch;
-* rows of a load that is not the current load of its shard file are dropped;
-* the staged table is hash-bucketed by shard file, and only the buckets
-  holding a file that received rows, or whose current load changed, are
-  rewritten (dynamic partition overwrite).  Each rewritten bucket keeps
-  exactly the rows of the current loads of its files, one per
-  ``(shard_file, line_no)``.
-
-The manifest is read again for every micro-batch, so loads registered while
-the stream runs are picked up.  Every write of a micro-batch is a function of
-the staged table, the manifest and the micro-batch alone, and rewriting a
-bucket with rows it already holds changes nothing; so when a stopped query is
-restarted from its checkpoint and Spark replays the micro-batch that was not
-committed, the table ends exactly as if the query had never stopped.
+Landed rows are read as a file stream and appended to the staged table, once
+per micro-batch and without a shuffle (``foreachBatch``).  Nothing written is
+ever replaced or deleted.  Which rows count is decided when the table is read,
+from the load manifest as it stands then:
+
+* rows of a load that is not the current load of its shard file are left out;
+* rows whose load the manifest did not know when they landed lie in a
+  quarantine partition, and count as soon as their manifest row arrives;
+* copies of a line count once.
+
+A stop at any point therefore loses nothing: Spark replays the micro-batch
+that was not committed, and lines it had already written are copies.
 """
 
 from __future__ import annotations
@@ -28,59 +22,34 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException, StreamingQueryException
+from pyspark.sql import types as T
+from pyspark.sql.utils import StreamingQueryException
 
-from shardwise.columns import ATTRIBUTE_CELLS, BATCH_SCHEMA, LANDED_SCHEMA
+from shardwise.columns import BATCH_SCHEMA, LANDED_SCHEMA
 from shardwise.operators import loads
 from shardwise.session import sized_broadcast, stream_path, table_path, work_dir
 
 log = logging.getLogger(__name__)
 
-# Hash buckets of shard files in the streamed staged table.  A micro-batch
-# rewrites only the buckets its loads touch, so more buckets mean less
-# rewriting per micro-batch and more, smaller files.
-FILE_BUCKETS = 64
-
-STAGED_COLUMNS = ["row_id", "node_id", "batch_id", "shard_file", "line_no", *ATTRIBUTE_CELLS]
-
-
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
-def _file_bucket(buckets: int):
-    return F.pmod(F.xxhash64("shard_file"), F.lit(buckets)).cast("int")
+STAGED_SCHEMA = T.StructType([*LANDED_SCHEMA.fields, T.StructField("registered", T.BooleanType())])
 
 
 class StagedLoads:
-    """The folders of one streamed staged table and the merge of a micro-batch into it.
+    """One streamed staged table: where it lies, how a micro-batch enters it, and which of its rows count.
 
-    ``base`` holds ``table`` (rows, partitioned by ``file_bucket``),
-    ``applied`` (the current load of every file as of the last merge),
-    ``quarantine`` (rows of unknown loads, partitioned by ``epoch``) and
-    ``checkpoint`` (the stream's progress).
+    ``base`` holds ``table`` (landed rows, partitioned by whether their load was
+    ``registered`` in the manifest when they came; ``registered=false`` is the
+    quarantine) and ``checkpoint`` (the stream's progress).
     """
 
-    def __init__(self, base: str, batches_path: str, file_buckets: int = FILE_BUCKETS):
+    def __init__(self, base: str, batches_path: str):
         self.base = base.rstrip("/")
         self.batches_path = batches_path
-        self.file_buckets = file_buckets
 
     @property
     def table(self) -> str:
         return f"{self.base}/table"
 
-    @property
-    def applied(self) -> str:
-        return f"{self.base}/applied"
-
-    @property
-    def quarantine(self) -> str:
-        return f"{self.base}/quarantine"
-
     @property
     def checkpoint(self) -> str:
         return f"{self.base}/checkpoint"
@@ -88,63 +57,24 @@ class StagedLoads:
     def manifest(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(BATCH_SCHEMA).parquet(self.batches_path)
 
-    def current(self, spark: SparkSession) -> DataFrame:
-        """Current load of every shard file with its bucket: ``shard_file, batch_id, file_bucket``."""
-        return (
-            loads.current_loads(self.manifest(spark))
-            .select("shard_file", "batch_id")
-            .withColumn("file_bucket", _file_bucket(self.file_buckets))
-        )
-
-    def write_quarantine(self, micro: DataFrame, epoch_id: int) -> None:
-        """Rows of loads missing from the manifest, in the partition of this micro-batch (replaced on replay)."""
-        known = sized_broadcast(self.manifest(micro.sparkSession).select("batch_id"))
-        orphans = micro.join(known, "batch_id", "left_anti").withColumn("epoch", F.lit(epoch_id).cast("long"))
-        orphans.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("epoch").parquet(
-            self.quarantine
-        )
-
-    def write_table(self, micro: DataFrame) -> int:
-        """Rewrite the buckets touched by this micro-batch; returns how many buckets were rewritten."""
-        spark = micro.sparkSession
-        current = sized_broadcast(self.current(spark).checkpoint(eager=True))
-        fresh = micro.join(current, "batch_id", "inner").select(*STAGED_COLUMNS, "file_bucket")
-        previous = _read_or_none(spark, self.applied)
-        changed = current if previous is None else current.join(previous, ["shard_file", "batch_id"], "left_anti")
-        touched = fresh.select("file_bucket").union(changed.select("file_bucket")).distinct()
-        touched = touched.checkpoint(eager=True)
-        n_touched = touched.count()
-        if n_touched == 0:
-            return 0
-        existing = _read_or_none(spark, self.table)
-        merged = fresh
-        if existing is not None:
-            kept = existing.join(F.broadcast(touched), "file_bucket", "left_semi").join(
-                current.select("batch_id"), "batch_id", "left_semi"
-            )
-            merged = merged.unionByName(kept.select(*STAGED_COLUMNS, "file_bucket"))
-        # Copies of a line (same load and line) are identical; one is kept.
-        merged = merged.dropDuplicates(["batch_id", "line_no"]).checkpoint(eager=True)
-        merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-            "file_bucket"
-        ).parquet(self.table)
-        return n_touched
-
-    def write_applied(self, spark: SparkSession) -> None:
-        self.current(spark).write.mode("overwrite").parquet(self.applied)
-
-    def merge(self, micro: DataFrame, epoch_id: int) -> None:
-        """Merge one micro-batch: quarantine, staged buckets, then the applied manifest."""
-        self.write_quarantine(micro, epoch_id)
-        n = self.write_table(micro)
-        self.write_applied(micro.sparkSession)
-        log.info("micro-batch %d: %d staged buckets rewritten", epoch_id, n)
+    def append(self, micro: DataFrame, epoch_id: int) -> None:
+        """Append one micro-batch; rows of loads missing from the manifest go to the quarantine partition."""
+        known = self.manifest(micro.sparkSession).select("batch_id", F.lit(True).alias("known"))
+        marked = micro.join(known, "batch_id", "left").withColumn("registered", F.coalesce("known", F.lit(False)))
+        marked.select(*STAGED_SCHEMA.fieldNames()).write.mode("append").partitionBy("registered").parquet(self.table)
+        log.info("micro-batch %d appended", epoch_id)
+
+    def landed(self, spark: SparkSession) -> DataFrame:
+        return spark.read.schema(STAGED_SCHEMA).parquet(self.table)
 
     def rows(self, spark: SparkSession) -> DataFrame:
-        """The staged rows of the current loads (a bucket left with only superseded rows reads empty)."""
-        table = spark.read.parquet(self.table)
-        current = sized_broadcast(self.current(spark).select("batch_id"))
-        return table.join(current, "batch_id", "left_semi").select(*STAGED_COLUMNS)
+        """One row per line of the current load of every shard file."""
+        return loads.current_rows(self.landed(spark), self.manifest(spark))
+
+    def quarantined(self, spark: SparkSession) -> DataFrame:
+        """One row per landed line whose load the manifest still does not know."""
+        held = loads.orphan_rows(self.landed(spark).where(~F.col("registered")), self.manifest(spark))
+        return held.dropDuplicates(["batch_id", "line_no"]).drop("registered")
 
 
 def landed_stream(spark: SparkSession, landed_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -160,12 +90,12 @@ def run_ingest(
     landed_path: str,
     staged: StagedLoads,
     max_files_per_trigger: int | None = None,
-    merge: Callable[[DataFrame, int], None] | None = None,
+    append: Callable[[DataFrame, int], None] | None = None,
 ) -> None:
     """Consume every landed file not yet ingested and stop (``availableNow``); progress is checkpointed."""
     query = (
         landed_stream(spark, landed_path, max_files_per_trigger)
-        .writeStream.foreachBatch(merge or staged.merge)
+        .writeStream.foreachBatch(append or staged.append)
         .option("checkpointLocation", staged.checkpoint)
         .trigger(availableNow=True)
         .queryName(f"census_ingest_{uuid.uuid4().hex[:8]}")
@@ -181,7 +111,7 @@ def stream_ingest_shard_loads(spark: SparkSession, tables_dir: str) -> DataFrame
     ``tables_dir``; running the job again resumes from the checkpoint and only
     ingests files that landed since.
     """
-    staged = StagedLoads(work_dir(spark, tables_dir, "stream_ingest"), table_path(tables_dir, "shard_batches"))
+    staged = StagedLoads(work_dir(spark, tables_dir, "streamed_loads"), table_path(tables_dir, "shard_batches"))
     run_ingest(spark, stream_path(tables_dir, "census_rows"), staged)
     return staged.rows(spark)
 
@@ -190,33 +120,30 @@ class IngestStopped(RuntimeError):
     """Raised inside a micro-batch to stop the ingest at a chosen point."""
 
 
-STOP_POINTS = ("before_write", "after_quarantine", "after_table", "after_applied")
+STOP_POINTS = ("before_write", "mid_write", "after_write")
 
 
-def stopping_merge(staged: StagedLoads, stop_epoch: int, stop_point: str) -> Callable[[DataFrame, int], None]:
-    """A merge that stops the query at ``stop_point`` of micro-batch ``stop_epoch``.
+def stopping_append(staged: StagedLoads, stop_epoch: int, stop_point: str) -> Callable[[DataFrame, int], None]:
+    """An append that stops the query at ``stop_point`` of micro-batch ``stop_epoch``.
 
     The stop raises inside ``foreachBatch`` before Spark commits the
-    micro-batch, exactly as a lost driver or a killed job would leave it.
+    micro-batch, as a lost driver or a killed job would leave it: with none,
+    some or all of its rows written.
     """
     if stop_point not in STOP_POINTS:
         raise ValueError(f"stop_point must be one of {STOP_POINTS}")
 
-    def merge(micro: DataFrame, epoch_id: int) -> None:
-        stop_here = epoch_id == stop_epoch
-        if stop_here and stop_point == "before_write":
-            raise IngestStopped(f"stopped before micro-batch {epoch_id}")
-        staged.write_quarantine(micro, epoch_id)
-        if stop_here and stop_point == "after_quarantine":
-            raise IngestStopped(f"stopped after the quarantine of micro-batch {epoch_id}")
-        staged.write_table(micro)
-        if stop_here and stop_point == "after_table":
-            raise IngestStopped(f"stopped after the staged write of micro-batch {epoch_id}")
-        staged.write_applied(micro.sparkSession)
-        if stop_here and stop_point == "after_applied":
-            raise IngestStopped(f"stopped before micro-batch {epoch_id} was committed")
+    def append(micro: DataFrame, epoch_id: int) -> None:
+        if epoch_id != stop_epoch:
+            staged.append(micro, epoch_id)
+            return
+        if stop_point == "mid_write":
+            staged.append(micro.where(F.col("line_no") % 2 == 0), epoch_id)
+        elif stop_point == "after_write":
+            staged.append(micro, epoch_id)
+        raise IngestStopped(f"stopped {stop_point} of micro-batch {epoch_id}")
 
-    return merge
+    return append
 
 
 def ingest_with_restart(
@@ -224,12 +151,12 @@ def ingest_with_restart(
     landed_path: str,
     staged: StagedLoads,
     stop_epoch: int = 0,
-    stop_point: str = "after_table",
+    stop_point: str = "mid_write",
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Run the ingest until it is stopped, restart it from its checkpoint, and return the staged rows."""
     try:
-        run_ingest(spark, landed_path, staged, max_files_per_trigger, stopping_merge(staged, stop_epoch, stop_point))
+        run_ingest(spark, landed_path, staged, max_files_per_trigger, stopping_append(staged, stop_epoch, stop_point))
     except StreamingQueryException as exc:
         if "IngestStopped" not in str(exc):
             raise
@@ -244,7 +171,7 @@ def restart_ingest_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame
     Each call uses a fresh staged folder and checkpoint, so the stop really
     happens; the result equals an uninterrupted ingest.
     """
-    base = work_dir(spark, tables_dir, "stream_ingest_restart", uuid.uuid4().hex[:12])
+    base = work_dir(spark, tables_dir, "streamed_loads_restart", uuid.uuid4().hex[:12])
     staged = StagedLoads(base, table_path(tables_dir, "shard_batches"))
     return ingest_with_restart(spark, stream_path(tables_dir, "census_rows"), staged)
 

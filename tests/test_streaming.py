@@ -36,10 +36,20 @@ def test_ingest_over_several_micro_batches(spark, odd_dir, scratch_dir):
     staged = ingest.StagedLoads(os.path.join(scratch_dir, "staged"), table_path(odd_dir, "shard_batches"))
     ingest.run_ingest(spark, landed, staged, max_files_per_trigger=1)
     assert_same(staged.rows(spark), loads.CURRENT_CENSUS_ROWS_SQL, odd_dir)
-    quarantined = spark.read.parquet(staged.quarantine)
-    assert quarantined.select("epoch").distinct().count() <= 3
-    orphans = loads.quarantine_orphan_rows(spark, odd_dir).agg(F.sum("n_rows")).first()[0] or 0
-    assert quarantined.count() == orphans
+    orphans = loads.quarantine_orphan_rows(spark, odd_dir).agg(F.sum("distinct_lines")).first()[0] or 0
+    assert staged.quarantined(spark).count() == orphans
+
+
+def test_rows_count_once_their_manifest_row_arrives(spark, small_dir, scratch_dir):
+    manifest = spark.read.parquet(table_path(small_dir, "shard_batches"))
+    late = os.path.join(scratch_dir, "manifest")
+    manifest.where("batch_id % 3 <> 0").write.parquet(late)
+    staged = ingest.StagedLoads(os.path.join(scratch_dir, "staged"), late)
+    ingest.run_ingest(spark, _landing(spark, small_dir, scratch_dir), staged)
+    held = staged.quarantined(spark).count()
+    manifest.where("batch_id % 3 = 0").write.mode("append").parquet(late)
+    assert_same(staged.rows(spark), loads.CURRENT_CENSUS_ROWS_SQL, small_dir)
+    assert staged.quarantined(spark).count() < held
 
 
 def test_rerun_ingests_nothing_new(spark, odd_dir, scratch_dir):
