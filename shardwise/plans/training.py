@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from shardwise.operators import evaluation, features, modeling, ordering
 from shardwise.operators.features import CENSUS
+from shardwise.plans import shards
 from shardwise.plans.inputs import param_grid
 from shardwise.plans.profiles import features_with_node
 from shardwise.plans.requests import REQUEST_KEY, prepare_request_features
@@ -146,15 +147,23 @@ def train_run(spark: SparkSession, tables_dir: str, node: str | None = None) ->
     The fitted model is saved under ``node_model_path``.  A failure names the run's node.
     """
     run_id = node or ALL_ROWS_RUN
+    rows = _feature_rows(spark, tables_dir, node=node)
+    store = work_dir(spark, tables_dir, "node_run_metrics")
+    return _run_on(rows, run_id, store, node_model_path(spark, tables_dir, run_id))
+
+
+def _run_on(rows: DataFrame, run_id: str, store: str, model_path: str | None = None) -> DataFrame:
+    """Split the rows, fit the baseline model, evaluate its holdout and store the record under ``run_id``."""
     started = time.monotonic()
-    split = _split(_feature_rows(spark, tables_dir, node=node)).cache()
+    split = _split(rows).cache()
     try:
         counts = split.groupBy().agg(
             F.count_if("is_train").alias("n_train"), F.count_if(~F.col("is_train")).alias("n_test")
         ).first()
         train = split.where("is_train")
         model = modeling.fit_pipeline(train)
-        model.write().overwrite().save(node_model_path(spark, tables_dir, run_id))
+        if model_path:
+            model.write().overwrite().save(model_path)
         scored = modeling.scored_for_evaluation(model, split.where(~F.col("is_train")))
         record = _record(
             evaluation.evaluation_report(scored, run_id),
@@ -163,10 +172,10 @@ def train_run(spark: SparkSession, tables_dir: str, node: str | None = None) ->
             {"n_train": F.lit(int(counts["n_train"])), "n_test": F.lit(int(counts["n_test"]))},
         )
     except Exception as exc:
-        raise RuntimeError(f"training run for node {run_id!r} failed: {exc}") from exc
+        raise RuntimeError(f"training run {run_id!r} failed: {exc}") from exc
     finally:
         split.unpersist()
-    write_metrics(record, work_dir(spark, tables_dir, "node_run_metrics"))
+    write_metrics(record, store)
     return record
 
 
@@ -185,6 +194,20 @@ def train_per_node(spark: SparkSession, tables_dir: str, parallelism: int = 4) -
     )
 
 
+def train_per_feature_shard(spark: SparkSession, tables_dir: str, parallelism: int = 4) -> DataFrame:
+    """An independent baseline model and test metrics for each written 40/30/30 feature shard, plus one over all rows."""
+    shards.shard_features(spark, tables_dir)
+    runs = {name: shards.written_feature_shard(spark, tables_dir, name) for name in shards.SHARD_NAMES}
+    runs[ALL_ROWS_RUN] = _feature_rows(spark, tables_dir)
+    store = work_dir(spark, tables_dir, "feature_shard_run_metrics")
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        list(pool.map(lambda run_id: _run_on(runs[run_id], run_id, store), runs))
+    return read_metrics(spark, store).where(F.col("node_id").isin(list(runs))).select(
+        "node_id", (F.col("n_train") + F.col("n_test")).alias("n_rows"), "n_train", "n_test", "auc_roc", "accuracy",
+        "f1_weighted", "precision_weighted", "recall_weighted", "duration_seconds",
+    )
+
+
 def _grid(spark: SparkSession, tables_dir: str) -> list[tuple[int, modeling.Penalty]]:
     rows = param_grid(spark, tables_dir).where(F.col("origin") == "grid").orderBy("candidate_id").collect()
     return [

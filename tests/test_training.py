@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shardwise.operators import evaluation, features
 from shardwise.operators.features import CENSUS
-from shardwise.plans import training
+from shardwise.plans import shards, training
 
 
 def test_exact_lower_medians_match_brute_force(spark):
@@ -170,3 +170,15 @@ def test_request_scores_by_every_model(spark, small_dir):
         for p in modeling.predict(model, prepared, keep=requests.REQUEST_KEY).collect()
     }
     assert {(r["request_id"], r["submitted_at"]): r["all_rows_prediction"] for r in rows} == direct
+
+
+def test_every_written_feature_shard_gets_its_own_model(spark, small_dir):
+    runs = {r["node_id"]: r for r in training.train_per_feature_shard(spark, small_dir).collect()}
+    sizes = {name: shards.written_feature_shard(spark, small_dir, name).count() for name in shards.SHARD_NAMES}
+    assert {name: r["n_rows"] for name, r in runs.items()} == sizes | {training.ALL_ROWS_RUN: sum(sizes.values())}
+    for r in runs.values():
+        assert r["n_train"] / r["n_rows"] == pytest.approx(0.8, abs=0.05)
+        assert r["recall_weighted"] == pytest.approx(r["accuracy"])
+    assert runs[training.ALL_ROWS_RUN]["auc_roc"] >= 0.75
+    with pytest.raises(LookupError, match="worker9"):
+        shards.written_feature_shard(spark, small_dir, "worker9")
