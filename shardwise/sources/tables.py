@@ -39,11 +39,17 @@ def read_parquet(spark: SparkSession, path: str, schema: T.StructType | None = N
         raise
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read CSV with a header.  With a schema nothing is inferred; cells are kept as written."""
+def read_csv(
+    spark: SparkSession, path: str, schema: T.StructType | None = None, line_breaks_in_cells: bool = False
+) -> DataFrame:
+    """Read CSV with a header.  With a schema nothing is inferred; cells are kept as written.
+
+    Quoted cells may hold line breaks only if ``line_breaks_in_cells`` is set,
+    because then one task has to read each file whole.
+    """
     reader = spark.read.option("header", True).option("ignoreLeadingWhiteSpace", False).option(
         "ignoreTrailingWhiteSpace", False
-    )
+    ).option("multiLine", line_breaks_in_cells)
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
     try:
         return reader.csv(path)

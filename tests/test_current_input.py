@@ -7,7 +7,7 @@ import pytest
 from shardwise.operators import evaluation, profiling
 from shardwise.plans import shards, training
 from shardwise.session import work_dir
-from shardwise.sources import staging
+from shardwise.sources import staging, tables
 
 
 @pytest.fixture()
@@ -57,3 +57,10 @@ def test_job_folder_of_a_remote_table_folder_is_the_same_everywhere(spark, monke
     before = work_dir(spark, "hdfs://host/tables", "x")
     monkeypatch.chdir(scratch_dir)
     assert work_dir(spark, "hdfs://host/tables/", "x") == before
+
+
+def test_csv_cells_with_line_breaks_stay_whole(spark, scratch_dir):
+    rows = spark.createDataFrame([(1, 'clerk\nand "cook"'), (2, " plain ")], "row_id long, occupation string")
+    tables.write_csv(rows, f"{scratch_dir}/csv")
+    read = tables.read_csv(spark, f"{scratch_dir}/csv", rows.schema, line_breaks_in_cells=True)
+    assert sorted(read.collect()) == sorted(rows.collect())
