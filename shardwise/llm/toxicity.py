@@ -17,7 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shardwise.llm.words import NOT_ALPHANUMERIC, Words, ranges, rolling, slices, text_buffer, word_bytes
+from shardwise.llm.storage import Scratch
+from shardwise.llm.words import NOT_ALPHANUMERIC, Words, mix, ranges, rolling, slices, text_buffer, word_bytes
 from shardwise.session import read_table
 
 PASSAGE_WORDS = 40
@@ -26,6 +27,7 @@ BUCKETS = 1 << 17
 DIMENSIONS = 8
 # The model is fitted on at most this many labelled documents of each class.
 FIT_ROWS_PER_CLASS = 2500
+# Its passages are drawn from the whole text up to this many bytes.
 FIT_BYTES_PER_ROW = 10_000
 THRESHOLD = 0.3
 # Small samples are gone over again until each pass makes about this many steps.
@@ -98,107 +100,185 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(self.scale * self.passages(data, offsets) + self.bias, -30, 30)))
 
 
-def fit(texts: list[bytes], labels: np.ndarray, seed: int = 0) -> ToxicityModel:
-    """Train n-gram vectors and softmax together on passages.
+@dataclass
+class _Passages:
+    """Passages ready for training: where their words are, and the n-grams of each distinct word."""
+
+    target: np.ndarray
+    starts: np.ndarray
+    sizes: np.ndarray
+    which: np.ndarray
+    grams: np.ndarray
+    counts: np.ndarray
+
+    @classmethod
+    def of(cls, texts: list[bytes], target: np.ndarray) -> _Passages:
+        data, offsets = np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)])
+        words = Words.of_many(data, offsets, _TABLE)
+        sample, which = _distinct(words)
+        return cls(target, words.first[:-1], np.diff(words.first), which, *subwords(data, words.starts[sample], words.ends[sample]))
 
-    First every passage carries its document's label; afterwards a toxic
-    document teaches only through the passage that looks most toxic.
-    """
-    model = ToxicityModel(np.zeros(BUCKETS))
-    if not len(texts) or labels.min() == labels.max():
-        share = float(np.mean(labels)) if len(labels) else 0.0
-        model.scale, model.bias = 0.0, float(np.log((share + 0.01) / (1.01 - share)))
-        return model
-    rng = np.random.default_rng(seed)
-    data = _LOWER[np.frombuffer(b"".join(texts), np.uint8)]
-    offsets = np.cumsum([0, *map(len, texts)])
-    words = Words.of_many(data, offsets, _TABLE)
-    sample, which = _distinct(words)
-    grams, counts = subwords(data, words.starts[sample], words.ends[sample])
-    heads = np.cumsum(counts) - counts
-
-    n = np.diff(words.first)
-    per_text = -(-n // PASSAGE_WORDS)
-    text = np.repeat(np.arange(len(n)), per_text)
-    place = ranges(np.zeros(len(n), np.int64), per_text) * PASSAGE_WORDS
-    starts, sizes = words.first[:-1][text] + place, np.minimum(PASSAGE_WORDS, n[text] - place)
-    target = labels[text].astype(np.int64)
-
-    vectors = rng.normal(0, 0.1, (BUCKETS, DIMENSIONS)).astype(np.float32)
-    softmax, bias = rng.normal(0, 0.1, (DIMENSIONS, 2)), np.zeros(2)
-    past_vectors, past_softmax, past_bias = np.full(BUCKETS, 1e-6, np.float32), 1e-6, 1e-6
-
-    for epoch in range(4):
-        chosen = np.arange(len(text))
-        if epoch >= 2:
-            slope = vectors @ (softmax[:, 1] - softmax[:, 0])
-            per_word = np.add.reduceat(slope[grams], heads) / counts
-            sums = np.append(0, np.cumsum(per_word[which]))
-            means = (sums[starts + sizes] - sums[starts]) / sizes
-            ranked = np.lexsort((-means, text))
-            top = ranked[np.append(True, text[ranked][1:] != text[ranked][:-1])]
-            chosen = np.union1d(np.flatnonzero(target == 0), top[target[top] == 1])
-        toxic = chosen[target[chosen] == 1]
-        clean = rng.permutation(chosen[target[chosen] == 0])[: max(20_000, 2 * len(toxic))]
+
+class _Training:
+    """N-gram vectors and the softmax over their means, trained together by AdaGrad."""
+
+    def __init__(self, seed: int = 0) -> None:
+        self.rng = np.random.default_rng(seed)
+        self.vectors = self.rng.normal(0, 0.1, (BUCKETS, DIMENSIONS)).astype(np.float32)
+        self.softmax, self.bias = self.rng.normal(0, 0.1, (DIMENSIONS, 2)), np.zeros(2)
+        self.past_vectors, self.past_softmax, self.past_bias = np.full(BUCKETS, 1e-6, np.float32), 1e-6, 1e-6
+
+    def weights(self) -> np.ndarray:
+        return (self.vectors @ (self.softmax[:, 1] - self.softmax[:, 0])).astype(np.float64)
+
+    def epoch(self, given: _Passages) -> None:
+        target, grams, counts = given.target, given.grams, given.counts
+        heads = np.cumsum(counts) - counts
+        toxic = np.flatnonzero(target == 1)
+        clean = self.rng.permutation(np.flatnonzero(target == 0))[: max(20_000, 2 * len(toxic))]
         weight = np.array([1.0, min(20.0, len(clean) / max(1, len(toxic)))])
         chosen = np.concatenate((toxic, clean))
-        chosen = np.concatenate([rng.permutation(chosen) for _ in range(max(1, LEAST_STEPS * 256 // len(chosen)))])
+        chosen = np.concatenate([self.rng.permutation(chosen) for _ in range(max(1, LEAST_STEPS * 256 // len(chosen)))])
         for at in range(0, len(chosen), 256):
             passages = chosen[at : at + 256]
-            size = sizes[passages]
-            types, inverse = np.unique(which[ranges(starts[passages], size)], return_inverse=True)
+            size = given.sizes[passages]
+            types, inverse = np.unique(given.which[ranges(given.starts[passages], size)], return_inverse=True)
             parts = grams[ranges(heads[types], counts[types])]
             part_heads, word_heads = np.cumsum(counts[types]) - counts[types], np.cumsum(size) - size
-            word_vectors = np.add.reduceat(vectors[parts], part_heads, axis=0) / counts[types][:, None]
+            word_vectors = np.add.reduceat(self.vectors[parts], part_heads, axis=0) / counts[types][:, None]
             means = np.add.reduceat(word_vectors[inverse], word_heads, axis=0) / size[:, None]
-            logits = means @ softmax + bias
+            logits = means @ self.softmax + self.bias
             odds = np.exp(logits - logits.max(axis=1, keepdims=True))
             error = odds / odds.sum(axis=1, keepdims=True)
             error[np.arange(len(passages)), target[passages]] -= 1
             error *= weight[target[passages]][:, None] / len(passages)
-            back = np.repeat((error @ softmax.T) / size[:, None], size, axis=0)
+            back = np.repeat((error @ self.softmax.T) / size[:, None], size, axis=0)
             to_words = np.stack([np.bincount(inverse, back[:, d], len(types)) for d in range(DIMENSIONS)], axis=1)
             to_parts = np.repeat(to_words / counts[types][:, None], counts[types], axis=0)
             used, slot = np.unique(parts, return_inverse=True)
             step = np.stack([np.bincount(slot, to_parts[:, d], len(used)) for d in range(DIMENSIONS)], axis=1)
-            past_vectors[used] += (step**2).mean(axis=1)
-            vectors[used] -= 0.5 * step / np.sqrt(past_vectors[used])[:, None]
+            self.past_vectors[used] += (step**2).mean(axis=1)
+            self.vectors[used] -= 0.5 * step / np.sqrt(self.past_vectors[used])[:, None]
             step = means.T @ error
-            past_softmax += (step**2).mean()
-            softmax -= 0.1 * step / np.sqrt(past_softmax)
+            self.past_softmax += (step**2).mean()
+            self.softmax -= 0.1 * step / np.sqrt(self.past_softmax)
             step = error.sum(axis=0)
-            past_bias += (step**2).mean()
-            bias -= 0.1 * step / np.sqrt(past_bias)
+            self.past_bias += (step**2).mean()
+            self.bias -= 0.1 * step / np.sqrt(self.past_bias)
 
-    model.weights = (vectors @ (softmax[:, 1] - softmax[:, 0])).astype(np.float64)
-    model.scale, model.bias = _calibrate(model.passages(data, offsets), labels)
-    return model
+
+def _choose_passages(weights: np.ndarray | None):
+    """Cut whole texts into passages and pass on some of each text's.
+
+    With ``weights`` that is the passage with the highest mean.  Without, they are
+    drawn from all over the text until they fill FIT_BYTES_PER_ROW, at least one.
+    """
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in slices(batch, "text"):
+                data, offsets = text_buffer(rows.column("text"))
+                data = _LOWER[data]
+                words = Words.of(data, offsets, _TABLE)
+                if not len(words.starts):
+                    continue
+                n = np.diff(words.first)
+                per_text = -(-n // PASSAGE_WORDS)
+                text = np.repeat(np.arange(len(n)), per_text)
+                place = ranges(np.zeros(len(n), np.int64), per_text)
+                first = words.first[:-1][text] + place * PASSAGE_WORDS
+                size = np.minimum(PASSAGE_WORDS, n[text] - place * PASSAGE_WORDS)
+                opens, closes = words.starts[first], words.ends[first + size - 1]
+                doc_id = rows.column("doc_id").to_numpy()[text]
+                if weights is None:
+                    rank = mix(mix(doc_id.astype(np.uint64)) + place.astype(np.uint64))
+                else:
+                    sample, which = _distinct(words)
+                    grams, counts = subwords(data, words.starts[sample], words.ends[sample])
+                    per_word = np.add.reduceat(weights[grams], np.cumsum(counts) - counts) / counts
+                    sums = np.append(0, np.cumsum(per_word[which]))
+                    rank = -(sums[first + size] - sums[first]) / size
+                order = np.lexsort((rank, text))
+                leads = np.append(True, text[order][1:] != text[order][:-1])
+                if weights is None:
+                    filled = np.cumsum((closes - opens)[order])
+                    before = np.append(0, filled)[np.flatnonzero(leads)]
+                    leads |= filled - np.repeat(before, per_text[per_text > 0]) <= FIT_BYTES_PER_ROW
+                kept = np.sort(order[leads])
+                passages = [data[a:b].tobytes() for a, b in zip(opens[kept], closes[kept])]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(doc_id[kept]), pa.array(place[kept]), rows.column("toxic").take(pa.array(text[kept])), pa.array(passages, pa.binary())],
+                    names=["doc_id", "place", "toxic", "passage"],
+                )
+
+    return choose
+
+
+def _passages_of(texts: DataFrame, weights: np.ndarray | None = None) -> tuple[list[bytes], np.ndarray]:
+    chosen = texts.mapInArrow(_choose_passages(weights), "doc_id long, place long, toxic long, passage binary")
+    rows = chosen.orderBy("doc_id", "place", "passage").select("toxic", "passage").toPandas()
+    return [bytes(x) for x in rows["passage"]], rows["toxic"].to_numpy(np.int64)
+
+
+def _highest_means(texts: DataFrame, model: ToxicityModel) -> tuple[np.ndarray, np.ndarray]:
+    """The highest passage mean of each whole text, and its label."""
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in slices(batch, "text"):
+                yield pa.RecordBatch.from_arrays([rows.column("toxic"), pa.array(model.passages(*text_buffer(rows.column("text"))))], names=["toxic", "mean"])
+
+    rows = texts.mapInArrow(measure, "toxic long, mean double").orderBy("toxic", "mean").toPandas()
+    return rows["mean"].to_numpy(np.float64), rows["toxic"].to_numpy(np.int64)
 
 
-def _calibrate(values: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
-    """Slope and intercept of a logistic curve from passage means to labels, by Newton's method."""
+def _calibrate(values: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> tuple[float, float]:
+    """Slope and intercept of a logistic curve from passage means to weighted labels, by Newton's method."""
     spread = values.std() or 1.0
     x = np.stack(((values - values.mean()) / spread, np.ones(len(values))), axis=1)
     beta = np.zeros(2)
     for _ in range(30):
         p = 1 / (1 + np.exp(-np.clip(x @ beta, -30, 30)))
-        curve = (x * (p * (1 - p))[:, None]).T @ x + np.eye(2) * 1e-2
-        beta += np.linalg.solve(curve, x.T @ (labels - p) - 1e-2 * beta)
+        curve = (x * (weights * p * (1 - p))[:, None]).T @ x + np.eye(2) * 1e-2
+        beta += np.linalg.solve(curve, x.T @ (weights * (labels - p)) - 1e-2 * beta)
     return float(beta[0] / spread), float(beta[1] - beta[0] * values.mean() / spread)
 
 
 def fit_toxicity(documents: DataFrame, labels: DataFrame, rows_per_class: int = FIT_ROWS_PER_CLASS) -> ToxicityModel:
     """Fit on up to ``rows_per_class`` labelled documents of each class, drawn by a hash of doc_id.
 
-    Long texts teach with their first FIT_BYTES_PER_ROW bytes; scoring always
-    reads whole texts.  Rows without a label or doc_id are not used.
+    First passages from all over a text carry its label; afterwards a toxic
+    document teaches only through the passage of its whole text that looks most
+    toxic.  The calibration reads whole texts, as scoring does, and weights the
+    classes by their shares of all labels, so that scores don't depend on how
+    many were drawn.  Rows without a label or doc_id are not used.
     """
-    known = labels.where("toxic in (0, 1)").select("doc_id", "toxic").dropDuplicates(["doc_id"])
+    known = labels.where("toxic in (0, 1)").select("doc_id", F.col("toxic").cast("long").alias("toxic")).where("doc_id is not null").dropDuplicates(["doc_id"])
     drawn = [known.where(F.col("toxic") == c).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows_per_class) for c in (0, 1)]
     sample = drawn[0].unionByName(drawn[1])
-    text = F.substring(F.coalesce("text", F.lit("")).cast("binary"), 1, FIT_BYTES_PER_ROW).alias("text")
-    rows = documents.select("doc_id", text).join(F.broadcast(sample), "doc_id").orderBy("doc_id").select("text", "toxic").toPandas()
-    return fit([bytes(x) for x in rows["text"]], rows["toxic"].to_numpy(np.float64))
+    texts = Scratch(documents.sparkSession).table(documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id"), "labelled")
+    model = ToxicityModel(np.zeros(BUCKETS))
+    found = {row["toxic"]: row["count"] for row in texts.groupBy("toxic").count().collect()}
+    if len(found) < 2:
+        share = float(max(found, default=0))
+        model.scale, model.bias = 0.0, float(np.log((share + 0.01) / (1.01 - share)))
+        return model
+    passages, target = _passages_of(texts)
+    if len(np.unique(target)) == 2:
+        training = _Training()
+        given = _Passages.of(passages, target)
+        for _ in range(2):
+            training.epoch(given)
+        clean = [passages[i] for i in np.flatnonzero(target == 0)]
+        for _ in range(2):
+            toxic, _ = _passages_of(texts.where("toxic = 1"), training.weights())
+            training.epoch(_Passages.of(clean + toxic, np.repeat([0, 1], [len(clean), len(toxic)])))
+        model.weights = training.weights()
+    total = {row["toxic"]: row["count"] for row in known.groupBy("toxic").count().collect()}
+    weight = np.array([total[c] / found[c] for c in (0, 1)]) * sum(found.values()) / sum(total.values())
+    means, toxic = _highest_means(texts, model)
+    model.scale, model.bias = _calibrate(means, toxic, weight[toxic])
+    return model
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:

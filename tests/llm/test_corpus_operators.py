@@ -169,3 +169,20 @@ def test_toxicity_on_held_out_documents(spark, data_root):
     assert all(zlib.crc32(str(i).encode()) % 4 == 2 for i in scores)
     toxic, clean = ([s for t, s in held if t == c] for c in (1, 0))
     assert np.mean([a > b for a in toxic for b in clean]) > 0.85
+
+
+def test_toxicity_scores_keep_the_share_of_toxic_labels(spark):
+    rows = [(i, "the same words in every text", int(i % 10 == 0)) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit_toxicity(docs, docs, rows_per_class=30)
+    assert toxicity.score_toxicity(docs, model).first()["score"] == pytest.approx(0.1, abs=0.02)
+
+
+def test_toxicity_is_learned_from_the_end_of_long_texts(spark):
+    rng = np.random.default_rng(5)
+    # Texts and the insult are made up for this test.
+    filler = [" ".join(f"{a}{b}" for a, b in rng.choice(["lo", "mi", "ra", "tu", "ken", "sol"], (2500, 2))) for _ in range(60)]
+    rows = [(i, text + " you gribbling snarkwit" * 10 * (i % 2), i % 2) for i, text in enumerate(filler)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    scores = {r["doc_id"]: r["score"] for r in toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, docs)).collect()}
+    assert min(scores[i] for i in range(1, 60, 2)) > 0.5 > max(scores[i] for i in range(0, 60, 2))
