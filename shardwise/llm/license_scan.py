@@ -3,7 +3,7 @@
 Hashes of all runs of k consecutive words are joined to the places where license
 templates have the same run.  Each match votes for a diagonal, the distance
 between the two places; a notice with few edits gathers its votes on neighbouring
-diagonals.  The words behind the best diagonal are then compared with the template.
+diagonals.  The words from its first match to its last are then compared with the template.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shardwise.llm.words import NOT_ALPHANUMERIC, Words, rolling, slices, text_buffer, word_bytes
@@ -44,13 +44,19 @@ PHRASE_RUN, NOTICE_RUN = 2, 3
 # Diagonals this close belong to one notice with words put in or left out.
 NEIGHBOURS = 3
 LEAST_VOTES = 0.5
+# As many words may be edited as neighbouring diagonals allow, and in long notices this share may differ.
 LEAST_SIMILARITY = 0.9
+# Words that tell licenses apart: a notice has all those of its template, and no other condition.
+CONDITIONS = ["nc", "nd", "sa", "noncommercial", "commercial", "noderivatives", "noderivs", "derivatives", "sharealike", "alike"]
+NAMES = ["mit", "apache", "gnu", "general", "mozilla", "cc", "by", "creative", "commons", "attribution", *CONDITIONS]
 
 _TABLE = word_bytes(NOT_ALPHANUMERIC)
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[0x41:0x5B] += 32
 # Joins to one row of the template table, so that documents without any match come out too.
 _EVERY_DOCUMENT = 0
+# One letter for each distinct word of a template, after one for all other words.
+_LETTERS = "".join(map(chr, range(0x100, 0xD800)))
 
 
 def _runs(words: Words, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -98,12 +104,19 @@ def _all_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
+def _edits(words: Column, template: Column) -> Column:
+    """Number of words to put in, leave out or replace between two lists of words."""
+    spelled = lambda x: F.array_join(F.transform(x, lambda w: F.substring(F.lit(_LETTERS), F.array_position(template, w).cast("int") + 1, F.lit(1))), "")
+    return F.levenshtein(spelled(words), spelled(template))
+
+
 def scan_licenses(documents: DataFrame, phrases: dict[str, str] = PHRASES, notices: dict[str, str] = NOTICES) -> DataFrame:
     """Places of license phrases and notices: one row per place, and one without a template per document.
 
     Returns doc_id, n_words, template, label, exact, first_word, similarity.  A
     null or empty text has no words and only the row without a template.  Rows
-    that repeat a doc_id are read as one document.
+    that repeat a doc_id are read as one document.  ``similarity`` is the share of
+    words that need no edit.
     """
     spark = documents.sparkSession
     places = F.broadcast(spark.createDataFrame(
@@ -111,7 +124,9 @@ def scan_licenses(documents: DataFrame, phrases: dict[str, str] = PHRASES, notic
     ))
     schema = "doc_id long, n_words long, lower binary, opens array<int>, closes array<int>, runs array<struct<run: long, at: int>>"
     first = F.greatest(F.col("at") - F.col("place"), F.lit(0))
-    last = F.least(first + F.col("size"), F.col("n_words")).cast("int") - 1
+    # A longer stretch needs more edits than are allowed.
+    longest = F.greatest(F.col("size") + NEIGHBOURS, F.ceil(F.col("size") / LEAST_SIMILARITY))
+    last = F.least(first + longest, F.col("n_words")).cast("int") - 1
     opens = F.get("opens", first)
     votes = (
         documents.select("doc_id", "text").mapInArrow(_all_runs, schema)
@@ -122,7 +137,8 @@ def scan_licenses(documents: DataFrame, phrases: dict[str, str] = PHRASES, notic
     )
     key = ["doc_id", "template", "label", "exact", "size"]
     diagonals = votes.groupBy(*key, "diagonal").agg(
-        F.countDistinct("place").alias("votes"), F.max("n_words").alias("n_words"), F.max("words").alias("words")
+        F.countDistinct("place").alias("votes"), F.max("n_words").alias("n_words"), F.max("words").alias("words"),
+        F.min("place").alias("first_place"), F.max("place").alias("last_place"),
     )
     along = Window.partitionBy("doc_id", "template").orderBy("diagonal")
     apart = F.col("exact") | (F.col("diagonal") - F.lag("diagonal", 1, -(1 << 30)).over(along) > NEIGHBOURS)
@@ -130,18 +146,24 @@ def scan_licenses(documents: DataFrame, phrases: dict[str, str] = PHRASES, notic
         diagonals.withColumn("apart", apart.cast("int")).withColumn("notice", F.sum("apart").over(along))
         .groupBy(*key, "notice").agg(
             F.sum("votes").alias("votes"), F.max("n_words").alias("n_words"),
-            F.max(F.struct("votes", -F.col("diagonal"), "words")).alias("best"), F.max_by("diagonal", F.struct("votes", -F.col("diagonal"))).alias("first_word"),
+            F.min(F.struct("first_place", "diagonal", "words")).alias("head"), F.max(F.struct("last_place", "diagonal")).alias("tail"),
         )
+        .withColumn("first_word", F.greatest("head.diagonal", F.lit(0)))
+        .withColumn("length", F.greatest(F.least(F.col("tail.diagonal") + F.col("size"), F.col("n_words")) - F.col("first_word"), F.lit(0)).cast("int"))
     )
-    words = F.trim(F.regexp_replace("best.words", r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+", " "))
-    similarity = 1 - F.levenshtein(words, F.col("template")) / F.greatest(F.length(words), F.length("template"))
+    words = F.slice(F.split(F.trim(F.regexp_replace("head.words", r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+", " ")), " "), F.lit(1), F.col("length"))
+    template = F.split("template", " ")
+    named = lambda x, names: F.array_intersect(x, F.array(*map(F.lit, names)))
+    same_license = (F.size(F.array_except(named(template, NAMES), "found")) == 0) & (F.size(F.array_except(named(F.col("found"), CONDITIONS), template)) == 0)
+    longer = F.greatest("length", "size")
     runs = F.col("size") - F.when(F.col("exact"), PHRASE_RUN).otherwise(NOTICE_RUN) + 1
-    enough = F.when(F.col("exact"), F.col("similarity") == 1).otherwise(
-        (F.col("votes") >= LEAST_VOTES * runs) & (F.col("similarity") >= LEAST_SIMILARITY)
+    enough = F.when(F.col("exact"), F.col("edits") == 0).otherwise(
+        (F.col("edits") <= F.greatest(F.lit(NEIGHBOURS), (1 - LEAST_SIMILARITY) * longer)) & same_license
     )
     return (
-        merged.withColumn("similarity", similarity).where(F.col("template").isNull() | enough)
-        .select("doc_id", "n_words", "template", "label", "exact", F.greatest("first_word", F.lit(0)).alias("first_word"), "similarity")
+        merged.where(F.col("template").isNull() | F.col("exact") | ((F.col("votes") >= LEAST_VOTES * runs) & (F.col("length") <= longest)))
+        .withColumn("found", words).withColumn("edits", _edits(F.col("found"), template)).where(F.col("template").isNull() | enough)
+        .select("doc_id", "n_words", "template", "label", "exact", "first_word", (1 - F.col("edits") / longer).alias("similarity"))
     )
 
 

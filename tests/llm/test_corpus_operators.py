@@ -139,6 +139,22 @@ def test_licenses(docs, empty):
     assert license_scan.scan_licenses(empty).count() == 0
 
 
+def test_license_notices_with_edited_words(spark):
+    # Notices made up for this test: words put in, and other licenses that differ by a word.
+    texts = {
+        "Redistribution and use in source and binary forms, with or without any modification, are permitted": "bsd",
+        "x y Licensed under the terms of the Apache License, Version 2.0": "apache",
+        "This Source Code Form is hereby subject to the terms of the Mozilla Public License": "mpl",
+        "licensed under the Eclipse Public License version 2.0": None,
+        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License": None,
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License": "cc-by-sa",
+        "licensed under CC BY-SA 4.0": "cc-by-sa",
+    }
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {(r["doc_id"], r["label"]) for r in license_scan.scan_licenses(docs).where("template is not null and not exact").collect()}
+    assert found == {(i, label) for i, label in enumerate(texts.values()) if label}
+
+
 def test_flow_moves_the_fewest_bytes():
     flow = resharding.cheapest_flow([10, 0, 2], [4, 4, 4])
     assert flow.sum(axis=1).tolist() == [10, 0, 2] and flow.sum(axis=0).tolist() == [4, 4, 4]
