@@ -4,7 +4,8 @@ Texts become runs of overlapping five-word shingles.  A window as long as an ite
 gets a 60-bit SimHash from running sums over its shingles.  Fingerprints within
 the radius agree, up to a few bits, in at least one of four blocks; items are
 indexed under every such variant of their blocks, so no pair within the radius is
-missed.  Candidates are then compared exactly, by their shingle counts.
+missed.  Candidates are then compared exactly, by their shingle counts.  Items too
+long for the running sums are compared exactly with every window of their size.
 """
 
 from __future__ import annotations
@@ -64,13 +65,17 @@ def _block(fingerprint: Column, number: int) -> Column:
 
 
 def benchmark_items(benchmark: DataFrame) -> DataFrame:
-    """item_id, n, shingles and fingerprint of each item; items without words are left out."""
+    """item_id, n, shingles and fingerprint of each item; items without words are left out.
+
+    Items of more than _MOST shingles have no fingerprint.
+    """
     words = benchmark.select("item_id", word_list(F.col("text")).alias("words")).where(F.size("words") > 0)
     rows = words.select("item_id", "words", F.explode(_places(F.size("words"))).alias("at")).select("item_id", _shingle(F.col("words"), F.col("at")).alias("shingle"))
     sums = rows.groupBy("item_id").agg(
-        F.count("*").alias("n"), F.collect_list("shingle").alias("shingles"), *(F.sum(x).alias(f"s{k}") for k, x in enumerate(_lanes(F.col("shingle"))))
+        F.count("*").alias("n"), F.collect_list("shingle").alias("shingles"), *(F.try_sum(x).alias(f"s{k}") for k, x in enumerate(_lanes(F.col("shingle"))))
     )
-    return sums.where(F.col("n") <= _MOST).select("item_id", "n", "shingles", _fingerprint([F.col(f"s{k}") for k in range(_COLUMNS)], F.col("n")).alias("fingerprint"))
+    fingerprint = F.when(F.col("n") <= _MOST, _fingerprint([F.col(f"s{k}") for k in range(_COLUMNS)], F.col("n")))
+    return sums.select("item_id", "n", "shingles", fingerprint.alias("fingerprint"))
 
 
 def _windows(documents: DataFrame, items: DataFrame, lengths: list[int]) -> DataFrame:
@@ -141,7 +146,9 @@ def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, min_simi
     items = scratch.table(benchmark_items(benchmark), "items")
     size = items.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     passes = -(-size // SHINGLES_PER_PASS)
-    found = [_find(documents, items.where(F.pmod(F.xxhash64("item_id"), F.lit(passes)) == i), min_similarity, radius) for i in range(passes)]
+    parts = [items.where(F.pmod(F.xxhash64("item_id"), F.lit(passes)) == i) for i in range(passes)]
+    found = [_find(documents, part.where(F.col("n") <= _MOST), min_similarity, radius) for part in parts]
+    found += [_find_long(documents, part.where(F.col("n") > _MOST), min_similarity) for part in parts]
     found = [x for x in found if x is not None]
     if not found:
         return spark.createDataFrame([], "doc_id long, item_id long, similarity double, at int")
@@ -165,6 +172,38 @@ def _find(documents: DataFrame, items: DataFrame, min_similarity: float, radius:
         .where(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint"))) <= radius)
     )
     compared = near.join(items.select("item_id", "shingles"), "item_id").select("doc_id", "item_id", "at", _similarity("window", "shingles").alias("similarity"))
+    return _best(compared, min_similarity)
+
+
+def _find_long(documents: DataFrame, items: DataFrame, min_similarity: float) -> DataFrame | None:
+    """The same for items without a fingerprint, from the shingles that a document shares with them.
+
+    A shared shingle counts in the windows that hold it and hold fewer earlier
+    copies of it than the item has.  These windows follow each other, so the
+    shared count of every window is a running sum of their beginnings and ends.
+    """
+    if items.isEmpty():
+        return None
+    counted = items.select("item_id", "n", F.explode("shingles").alias("shingle")).groupBy("item_id", "n", "shingle").agg(F.count("*").cast("int").alias("copies"))
+    texts = documents.select("doc_id", word_list(F.col("text")).alias("words")).where(F.size("words") > _MOST)
+    shingles = F.transform(_places(F.size("words")), lambda at: _shingle(F.col("words"), at))
+    shared = (
+        texts.select("doc_id", F.size(_places(F.size("words"))).alias("places"), F.posexplode(shingles).alias("at", "shingle"))
+        .join(F.broadcast(counted), "shingle").where(F.col("places") >= F.col("n"))
+        .groupBy("doc_id", "item_id", "n", "shingle", "copies").agg(F.array_sort(F.collect_set("at")).alias("found"), F.max("places").alias("places"))
+    )
+    since = lambda at, i: F.greatest(F.coalesce(F.get("found", i - F.col("copies")) + 1, F.lit(0)), at - F.col("n") + 1).cast("int")
+    spans = F.transform("found", lambda at, i: F.array(F.struct(since(at, i).alias("at"), F.lit(1).alias("step")), F.struct((at + 1).alias("at"), F.lit(-1).alias("step"))))
+    along = Window.partitionBy("doc_id", "item_id").orderBy("at")
+    counts = (
+        shared.select("doc_id", "item_id", "n", "places", F.explode(F.flatten(spans)).alias("edge"))
+        .groupBy("doc_id", "item_id", F.col("edge.at").alias("at")).agg(F.sum("edge.step").alias("step"), F.max("n").alias("n"), F.max("places").alias("places"))
+        .withColumn("shared", F.sum("step").over(along)).where(F.col("at") <= F.col("places") - F.col("n"))
+    )
+    return _best(counts.select("doc_id", "item_id", "at", (F.col("shared") / (2 * F.col("n") - F.col("shared"))).alias("similarity")), min_similarity)
+
+
+def _best(compared: DataFrame, min_similarity: float) -> DataFrame:
     best = F.max(F.struct("similarity", -F.col("at")))
     return compared.where(F.col("similarity") >= min_similarity).groupBy("doc_id", "item_id").agg(best.alias("best")).select(
         "doc_id", F.col("item_id").cast("long").alias("item_id"), "best.similarity", (-F.col("best.col2")).alias("at")

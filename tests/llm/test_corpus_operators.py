@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -169,6 +169,21 @@ def test_benchmark_passages(spark, docs, empty):
     assert decontamination.find_benchmark_passages(docs, items.limit(0)).count() == 0
 
 
+def test_benchmark_items_of_any_length(spark):
+    rng = np.random.default_rng(4)
+    item = rng.choice(list("abcde"), 17_000).tolist()
+    edited = [*"vwxyz", *item[:9000], *"vwxyz" * 20, *item[9000:], "v"]
+    texts = [" ".join(x) for x in (edited, ["v", *item], item[:16_500], item[::-1])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
+    shingles = lambda words: [tuple(words[i : i + 5]) for i in range(len(words) - 4)]
+    wanted, size = Counter(shingles(item)), len(item) - 4
+    shared = [(Counter(shingles(edited)[at : at + size]) & wanted).total() for at in range(len(edited) - len(item) + 1)]
+    found = {r["doc_id"]: (r["at"], r["similarity"]) for r in decontamination.find_benchmark_passages(docs, items).collect()}
+    assert found[0] == (shared.index(max(shared)), pytest.approx(max(shared) / (2 * size - max(shared))))
+    assert found[1] == (1, 1.0) and 2 not in found
+
+
 def test_listed_url_rules(spark):
     urls = ["http://a.example.org/es/1", "http://EXAMPLE.org/en/12?x", "https://b.com/de/", "https://b.com/fr/#y", "no url", None, "http://x.org"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
