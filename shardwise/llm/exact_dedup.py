@@ -113,13 +113,18 @@ def find_exact_copies(documents: DataFrame, block_bytes: int = BLOCK_BYTES) -> D
     )
 
 
+def rows_of(documents: DataFrame, kept: DataFrame) -> DataFrame:
+    """One row of ``documents`` for each (kept_id, text_sha256), all columns unchanged; a null text counts as empty."""
+    digest = "text_sha256 of row"
+    rows = documents.withColumn(digest, F.sha2(F.coalesce("text", F.lit("")), 256))
+    same = F.col("doc_id").eqNullSafe(F.col("kept_id")) & (F.col(digest) == F.col("text_sha256"))
+    return rows.join(kept.select("kept_id", "text_sha256"), same, "left_semi").dropDuplicates(["doc_id", digest]).drop(digest)
+
+
 def drop_exact_copies(documents: DataFrame) -> DataFrame:
     """The documents with one of each group of identical texts left, all columns unchanged."""
     kept = find_exact_copies(documents).where("kept").select(F.col("doc_id").alias("kept_id"), "text_sha256")
-    same = F.col("doc_id").eqNullSafe(F.col("kept_id")) & (
-        F.sha2(F.coalesce("text", F.lit("")), 256) == F.col("text_sha256")
-    )
-    return documents.join(kept, same, "left_semi")
+    return rows_of(documents, kept)
 
 
 def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shardwise.llm.components import find_roots
+from shardwise.llm.exact_dedup import rows_of
 from shardwise.llm.storage import Scratch
 from shardwise.session import read_table, shuffle_partitions
 
@@ -53,7 +54,7 @@ def _add_fingerprints(shingle_words: int):
         for batch in batches:
             prints = [fingerprint(x.as_buffer().to_pybytes() if x.is_valid else b"", shingle_words) for x in batch.column("text")]
             values = np.array(prints, np.uint64).view(np.int64)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(values)], names=["doc_id", "print"])
+            yield batch.drop_columns(["text"]).append_column("print", pa.array(values))
 
     return add
 
@@ -155,21 +156,11 @@ def _with_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | No
     yield None
 
 
-def group_near_copies(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """Fingerprint every document and join those linked by at most ``max_bits`` differing bits.
-
-    Returns doc_id, fingerprint (16 hex digits) and component_id, the smallest
-    doc_id that links lead to.  A text without words has fingerprint zero and is
-    linked like any other.  Rows that repeat a doc_id each come out; a row
-    without a doc_id joins a component but never names it, unless all its members lack one.
-    """
-    spark = documents.sparkSession
-    scratch = Scratch(spark)
-    prints = scratch.table(
-        documents.select("doc_id", F.col("text").cast("binary").alias("text"))
-        .mapInArrow(_add_fingerprints(shingle_words), "doc_id long, print long"),
-        "prints",
-    )
+def _linked_prints(texts: DataFrame, scratch: Scratch, shingle_words: int, max_bits: int) -> tuple[DataFrame, DataFrame]:
+    """``texts`` with ``print`` for ``text``, and (print, first_id, root) of each distinct fingerprint."""
+    spark = texts.sparkSession
+    others = [f"`{name}` {kind}" for name, kind in texts.dtypes if name != "text"]
+    prints = scratch.table(texts.mapInArrow(_add_fingerprints(shingle_words), ", ".join([*others, "print long"])), "prints")
     distinct = scratch.table(prints.groupBy("print").agg(F.min("doc_id").alias("first_id")), "distinct")
     parts = max_bits // 2 + 1
     links = (
@@ -182,6 +173,20 @@ def group_near_copies(documents: DataFrame, shingle_words: int = SHINGLE_WORDS,
         distinct.join(roots, distinct["print"] == roots["v"], "left")
         .select("print", "first_id", F.coalesce("r", "print").alias("root")), "rooted",
     )
+    return prints, rooted
+
+
+def group_near_copies(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+    """Fingerprint every document and join those linked by at most ``max_bits`` differing bits.
+
+    Returns doc_id, fingerprint (16 hex digits) and component_id, the smallest
+    doc_id that links lead to.  A text without words has fingerprint zero and is
+    linked like any other.  Rows that repeat a doc_id each come out; a row
+    without a doc_id joins a component but never names it, unless all its members lack one.
+    """
+    scratch = Scratch(documents.sparkSession)
+    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
+    prints, rooted = _linked_prints(texts, scratch, shingle_words, max_bits)
     named = scratch.table(rooted.groupBy("root").agg(F.min("first_id").alias("component_id")), "named")
     by_print = scratch.table(rooted.join(named, "root").select("print", "component_id"), "components")
     return prints.join(by_print, "print").select(
@@ -190,12 +195,13 @@ def group_near_copies(documents: DataFrame, shingle_words: int = SHINGLE_WORDS,
 
 
 def drop_near_copies(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """The documents with the smallest doc_id of each near-duplicate group left, all columns unchanged."""
-    kept = (
-        group_near_copies(documents, shingle_words, max_bits)
-        .where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept_id")).distinct()
-    )
-    return documents.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
+    """One row of each near-duplicate group left, that with the smallest doc_id, all columns unchanged."""
+    digest = F.sha2(F.coalesce("text", F.lit("")), 256).alias("text_sha256")
+    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), digest, F.col("text").cast("binary").alias("text"))
+    prints, rooted = _linked_prints(texts, Scratch(documents.sparkSession), shingle_words, max_bits)
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("kept_id"), "text_sha256"))
+    kept = prints.join(rooted.select("print", "root"), "print").groupBy("root").agg(first.alias("first")).select("first.kept_id", "first.text_sha256")
+    return rows_of(documents, kept)
 
 
 def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

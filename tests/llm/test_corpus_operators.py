@@ -58,7 +58,9 @@ def test_exact_copies(docs, empty, odd):
     found = {r["doc_id"]: (r["keep_id"], r["group_size"]) for r in exact_dedup.find_exact_copies(docs, block_bytes=7).collect()}
     assert found == {i: (max(g), len(g)) for g in groups.values() for i in g}
     assert exact_dedup.find_exact_copies(empty).count() == 0
-    assert exact_dedup.drop_exact_copies(odd).columns == odd.columns
+    left = exact_dedup.drop_exact_copies(odd)
+    assert left.columns == odd.columns
+    assert sorted((r["doc_id"], r["text"]) for r in left.collect() if r["doc_id"]) == [(1, "a b")] and left.count() == 2
 
 
 def test_repeated_passages(docs, empty, odd):
@@ -87,6 +89,8 @@ def test_near_copies(docs, empty, odd):
     assert found == dict(enumerate(zip(prints, group)))
     assert simhash_dedup.group_near_copies(empty).count() == 0
     assert simhash_dedup.group_near_copies(odd).count() == 4
+    left = simhash_dedup.drop_near_copies(odd)
+    assert left.columns == odd.columns and sorted(r["text"] or "" for r in left.collect()) == ["", "a b"]
 
 
 def test_anchors_bring_all_close_fingerprints_together():
