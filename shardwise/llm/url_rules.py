@@ -24,7 +24,6 @@ RULES = [
 ]
 MIN_SUPPORT = 0.005
 MIN_CONFIDENCE = 0.8
-MOST_TOKENS = 3
 DEFAULT_VERDICT = "allow"
 
 _VERDICT = "verdict="
@@ -67,7 +66,7 @@ def mine_rules(examples: DataFrame, min_support: float = MIN_SUPPORT, min_confid
     baskets = examples.select(F.concat("tokens", F.array(F.concat(F.lit(_VERDICT), "verdict"))).alias("items"))
     model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(baskets)
     rules = (
-        model.associationRules.where(F.startswith(F.element_at("consequent", 1), F.lit(_VERDICT)) & (F.size("antecedent") <= MOST_TOKENS))
+        model.associationRules.where(F.startswith(F.element_at("consequent", 1), F.lit(_VERDICT)))
         .select(F.array_sort("antecedent").alias("tokens"), F.substring(F.element_at("consequent", 1), len(_VERDICT) + 1, 100).alias("verdict"),
                 "confidence", "support")
     )
@@ -93,7 +92,7 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str]] = RULES) -> DataFr
     )
     examples = judged.where("listed is not null").select("tokens", "listed.verdict")
     mined = mine_rules(examples).withColumn("id", F.monotonically_increasing_id())
-    # Each rule holds more than MIN_SUPPORT of the examples and at most MOST_TOKENS tokens.
+    # Each rule holds at least MIN_SUPPORT of the examples, which bounds the index.
     index = F.broadcast(mined.select("id", "verdict", "confidence", "support", F.size("tokens").alias("needs"), F.explode("tokens").alias("token")))
     key = ["page_id", "host", "path", "listed"]
     tokens = F.when(F.col("listed").isNull(), F.col("tokens")).otherwise(F.array().cast("array<string>"))

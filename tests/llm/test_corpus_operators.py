@@ -188,6 +188,13 @@ def test_benchmark_items_of_any_length(spark):
     assert found[1] == (1, 1.0) and 2 not in found
 
 
+def test_mined_url_rules_of_many_tokens(spark):
+    # Only all four tokens together tell the verdict.
+    rows = [(["a", "b", "c", "d"], "block")] * 9 + [([x for x in "abcd" if x != gone], "allow") for gone in "abcd"] * 9
+    examples = spark.createDataFrame(rows, "tokens array<string>, verdict string")
+    assert [r["tokens"] for r in url_rules.mine_rules(examples).where("verdict = 'block'").collect()] == [["a", "b", "c", "d"]]
+
+
 def test_listed_url_rules(spark):
     urls = ["http://a.example.org/es/1", "http://EXAMPLE.org/en/12?x", "https://b.com/de/", "https://b.com/fr/#y", "no url", None, "http://x.org"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
