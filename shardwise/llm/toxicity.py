@@ -27,12 +27,18 @@ BUCKETS = 1 << 17
 DIMENSIONS = 8
 # The model is fitted on at most this many labelled documents of each class.
 FIT_ROWS_PER_CLASS = 2500
-# Its passages are drawn from the whole text up to this many bytes.
+# Its passages are drawn from all over each text until they fill this many bytes.
 FIT_BYTES_PER_ROW = 10_000
+# One pass over the passages takes at most this many clean ones, or twice as many as toxic ones if that is more.
+FIT_CLEAN_PASSAGES = 20_000
 THRESHOLD = 0.3
 # Small samples are gone over again until each pass makes about this many steps.
 LEAST_STEPS = 200
 
+# The fit runs on Spark's driver, so it takes little memory at a time: bytes of text, and distinct words.
+_FIT_SLICE_BYTES = 1 << 18
+_FIT_SLICE_WORDS = 10_000
+
 _TABLE = word_bytes(NOT_ALPHANUMERIC)
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[0x41:0x5B] += 32
@@ -112,17 +118,24 @@ class _Passages:
     counts: np.ndarray
 
     @classmethod
-    def of(cls, texts: list[bytes], target: np.ndarray) -> _Passages:
-        data, offsets = np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)])
-        words = Words.of_many(data, offsets, _TABLE)
+    def of(cls, passages: pa.Array, target: np.ndarray) -> _Passages:
+        data, offsets = text_buffer(passages)
+        words = Words.of_many(data, offsets, _TABLE, _FIT_SLICE_BYTES)
         sample, which = _distinct(words)
-        return cls(target, words.first[:-1], np.diff(words.first), which, *subwords(data, words.starts[sample], words.ends[sample]))
+        parts = []
+        for at in range(0, len(sample), _FIT_SLICE_WORDS):
+            some = sample[at : at + _FIT_SLICE_WORDS]
+            grams, counts = subwords(data, words.starts[some], words.ends[some])
+            parts.append((grams.astype(np.int32), counts))
+        grams, counts = map(np.concatenate, zip(*parts))
+        return cls(target, words.first[:-1], np.diff(words.first), which.astype(np.int32), grams, counts)
 
 
 class _Training:
     """N-gram vectors and the softmax over their means, trained together by AdaGrad."""
 
-    def __init__(self, seed: int = 0) -> None:
+    def __init__(self, most_clean: int, seed: int = 0) -> None:
+        self.most_clean = most_clean
         self.rng = np.random.default_rng(seed)
         self.vectors = self.rng.normal(0, 0.1, (BUCKETS, DIMENSIONS)).astype(np.float32)
         self.softmax, self.bias = self.rng.normal(0, 0.1, (DIMENSIONS, 2)), np.zeros(2)
@@ -135,7 +148,7 @@ class _Training:
         target, grams, counts = given.target, given.grams, given.counts
         heads = np.cumsum(counts) - counts
         toxic = np.flatnonzero(target == 1)
-        clean = self.rng.permutation(np.flatnonzero(target == 0))[: max(20_000, 2 * len(toxic))]
+        clean = self.rng.permutation(np.flatnonzero(target == 0))[: max(self.most_clean, 2 * len(toxic))]
         weight = np.array([1.0, min(20.0, len(clean) / max(1, len(toxic)))])
         chosen = np.concatenate((toxic, clean))
         chosen = np.concatenate([self.rng.permutation(chosen) for _ in range(max(1, LEAST_STEPS * 256 // len(chosen)))])
@@ -167,11 +180,11 @@ class _Training:
             self.bias -= 0.1 * step / np.sqrt(self.past_bias)
 
 
-def _choose_passages(weights: np.ndarray | None):
+def _choose_passages(weights: np.ndarray | None, bytes_per_row: int):
     """Cut whole texts into passages and pass on some of each text's.
 
     With ``weights`` that is the passage with the highest mean.  Without, they are
-    drawn from all over the text until they fill FIT_BYTES_PER_ROW, at least one.
+    drawn from all over the text until they fill ``bytes_per_row``, at least one.
     """
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -203,7 +216,7 @@ def _choose_passages(weights: np.ndarray | None):
                 if weights is None:
                     filled = np.cumsum((closes - opens)[order])
                     before = np.append(0, filled)[np.flatnonzero(leads)]
-                    leads |= filled - np.repeat(before, per_text[per_text > 0]) <= FIT_BYTES_PER_ROW
+                    leads |= filled - np.repeat(before, per_text[per_text > 0]) <= bytes_per_row
                 kept = np.sort(order[leads])
                 passages = [data[a:b].tobytes() for a, b in zip(opens[kept], closes[kept])]
                 yield pa.RecordBatch.from_arrays(
@@ -214,10 +227,10 @@ def _choose_passages(weights: np.ndarray | None):
     return choose
 
 
-def _passages_of(texts: DataFrame, weights: np.ndarray | None = None) -> tuple[list[bytes], np.ndarray]:
-    chosen = texts.mapInArrow(_choose_passages(weights), "doc_id long, place long, toxic long, passage binary")
-    rows = chosen.orderBy("doc_id", "place", "passage").select("toxic", "passage").toPandas()
-    return [bytes(x) for x in rows["passage"]], rows["toxic"].to_numpy(np.int64)
+def _passages_of(texts: DataFrame, bytes_per_row: int, weights: np.ndarray | None = None) -> tuple[pa.Array, np.ndarray]:
+    chosen = texts.mapInArrow(_choose_passages(weights, bytes_per_row), "doc_id long, place long, toxic long, passage binary")
+    rows = chosen.orderBy("doc_id", "place", "passage").select("toxic", "passage").toArrow().combine_chunks()
+    return rows["passage"].combine_chunks(), rows["toxic"].to_numpy()
 
 
 def _highest_means(texts: DataFrame, model: ToxicityModel) -> tuple[np.ndarray, np.ndarray]:
@@ -228,8 +241,8 @@ def _highest_means(texts: DataFrame, model: ToxicityModel) -> tuple[np.ndarray,
             for rows in slices(batch, "text"):
                 yield pa.RecordBatch.from_arrays([rows.column("toxic"), pa.array(model.passages(*text_buffer(rows.column("text"))))], names=["toxic", "mean"])
 
-    rows = texts.mapInArrow(measure, "toxic long, mean double").orderBy("toxic", "mean").toPandas()
-    return rows["mean"].to_numpy(np.float64), rows["toxic"].to_numpy(np.int64)
+    rows = texts.mapInArrow(measure, "toxic long, mean double").orderBy("toxic", "mean").toArrow()
+    return rows["mean"].to_numpy(), rows["toxic"].to_numpy()
 
 
 def _calibrate(values: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> tuple[float, float]:
@@ -244,14 +257,38 @@ def _calibrate(values: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> t
     return float(beta[0] / spread), float(beta[1] - beta[0] * values.mean() / spread)
 
 
-def fit_toxicity(documents: DataFrame, labels: DataFrame, rows_per_class: int = FIT_ROWS_PER_CLASS) -> ToxicityModel:
+def _train(texts: DataFrame, bytes_per_row: int, clean_passages: int) -> np.ndarray:
+    """Weights of the n-gram buckets, learned from labelled texts of both classes."""
+    training = _Training(clean_passages)
+    passages, target = _passages_of(texts, bytes_per_row)
+    if len(np.unique(target)) < 2:
+        return np.zeros(BUCKETS)
+    drawn = _Passages.of(passages, target)
+    for _ in range(2):
+        training.epoch(drawn)
+    clean = passages.filter(pa.array(target == 0))
+    del passages, drawn
+    for _ in range(2):
+        toxic, _ = _passages_of(texts.where("toxic = 1"), bytes_per_row, training.weights())
+        training.epoch(_Passages.of(pa.concat_arrays([clean, toxic]), np.repeat([0, 1], [len(clean), len(toxic)])))
+    return training.weights()
+
+
+def fit_toxicity(
+    documents: DataFrame, labels: DataFrame, rows_per_class: int = FIT_ROWS_PER_CLASS, bytes_per_row: int = FIT_BYTES_PER_ROW,
+    clean_passages: int = FIT_CLEAN_PASSAGES,
+) -> ToxicityModel:
     """Fit on up to ``rows_per_class`` labelled documents of each class, drawn by a hash of doc_id.
 
+    Passages from all over a text are drawn until they fill ``bytes_per_row``, and one pass over them takes
+    ``clean_passages`` clean ones, or twice as many as toxic ones if that is more.
+
     First passages from all over a text carry its label; afterwards a toxic
     document teaches only through the passage of its whole text that looks most
     toxic.  The calibration reads whole texts, as scoring does, and weights the
     classes by their shares of all labels, so that scores don't depend on how
-    many were drawn.  Rows without a label or doc_id are not used.
+    many were drawn.  Rows without a label or doc_id are not used, and a label that is
+    repeated counts once.  Without labels of both classes every text gets the same score.
     """
     known = labels.where("toxic in (0, 1)").select("doc_id", F.col("toxic").cast("long").alias("toxic")).where("doc_id is not null").dropDuplicates(["doc_id"])
     drawn = [known.where(F.col("toxic") == c).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows_per_class) for c in (0, 1)]
@@ -263,17 +300,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, rows_per_class: int =
         share = float(max(found, default=0))
         model.scale, model.bias = 0.0, float(np.log((share + 0.01) / (1.01 - share)))
         return model
-    passages, target = _passages_of(texts)
-    if len(np.unique(target)) == 2:
-        training = _Training()
-        given = _Passages.of(passages, target)
-        for _ in range(2):
-            training.epoch(given)
-        clean = [passages[i] for i in np.flatnonzero(target == 0)]
-        for _ in range(2):
-            toxic, _ = _passages_of(texts.where("toxic = 1"), training.weights())
-            training.epoch(_Passages.of(clean + toxic, np.repeat([0, 1], [len(clean), len(toxic)])))
-        model.weights = training.weights()
+    model.weights = _train(texts, bytes_per_row, clean_passages)
     total = {row["toxic"]: row["count"] for row in known.groupBy("toxic").count().collect()}
     weight = np.array([total[c] / found[c] for c in (0, 1)]) * sum(found.values()) / sum(total.values())
     means, toxic = _highest_means(texts, model)
@@ -282,7 +309,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, rows_per_class: int =
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
-    """doc_id and score (0 to 1) of every whole text; null and wordless texts get the score of an empty passage."""
+    """doc_id and score (0 to 1) of every row's whole text; null and wordless texts get the score of an empty passage."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -300,10 +327,15 @@ def is_held_out(doc_id: Column | str) -> Column:
 
 
 def drop_toxic(documents: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """The documents that score below ``threshold``, all columns unchanged; rows without a doc_id stay."""
+    """The documents that score below ``threshold``, all columns unchanged; repeated rows and those without an id too."""
     model = fit_toxicity(documents, labels.where(~is_held_out("doc_id")))
-    toxic = score_toxicity(documents, model).where(F.col("score") >= threshold).select("doc_id").distinct()
-    return documents.join(toxic, "doc_id", "left_anti")
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in slices(batch, "text"):
+                yield rows.filter(pa.array(model.score(*text_buffer(rows.column("text"))) < threshold))
+
+    return documents.mapInArrow(keep, documents.schema)
 
 
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -75,11 +75,11 @@ class Words:
         return cls(starts, ends, _hashes(data, starts, ends), np.searchsorted(starts, offsets))
 
     @classmethod
-    def of_many(cls, data: np.ndarray, offsets: np.ndarray, table: np.ndarray) -> Words:
-        """The same for more bytes than one slice, a slice of texts at a time."""
+    def of_many(cls, data: np.ndarray, offsets: np.ndarray, table: np.ndarray, size: int = SLICE_BYTES) -> Words:
+        """The same for more bytes than one slice of about ``size``, a slice of texts at a time."""
         parts, start, n = [], 0, 0
         while start < len(offsets) - 1:
-            stop = max(start + 1, int(np.searchsorted(offsets, offsets[start] + SLICE_BYTES, side="right")) - 1)
+            stop = max(start + 1, int(np.searchsorted(offsets, offsets[start] + size, side="right")) - 1)
             low = offsets[start]
             words = cls.of(data[low : offsets[stop]], offsets[start : stop + 1] - low, table)
             parts.append((words.starts + low, words.ends + low, words.hashes, words.first[:-1] + n))
