@@ -10,8 +10,9 @@ from __future__ import annotations
 from collections import defaultdict
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shardwise.llm.storage import Scratch
 from shardwise.session import read_table
@@ -88,20 +89,24 @@ def plan_moves(blocks: dict[tuple[int, int], int], shards: int) -> dict[tuple[in
     return moves
 
 
-def write_shards(documents: DataFrame, path: str, shard) -> None:
-    """Lay documents out in one folder per shard, with each text's size in bytes plus one and its checksum."""
+def write_shards(documents: DataFrame, path: str, shard: Column) -> StructType:
+    """Lay documents out in one folder per shard, with each text's size in bytes plus one and its checksum.
+
+    Returns the schema to read them with, since no documents leave no files that could tell.
+    """
     text = F.coalesce("text", F.lit(""))
-    (
+    laid_out = (
         documents.withColumns({
             "size": F.octet_length(text).cast("long") + 1, "text_crc32": F.crc32(text),
             "block": F.pmod(F.xxhash64("doc_id"), F.lit(BLOCKS)).cast("int"), "shard": shard,
         })
         .withColumn("origin", F.col("shard"))
-        .write.option("compression", "zstd").partitionBy("shard").parquet(path)
     )
+    laid_out.write.option("compression", "zstd").partitionBy("shard").parquet(path)
+    return laid_out.schema
 
 
-def rebalance(spark: SparkSession, path: str, new_path: str, shards: int = SHARDS) -> DataFrame:
+def rebalance(spark: SparkSession, path: str, new_path: str, schema: StructType, shards: int = SHARDS) -> DataFrame:
     """Even out the shards at ``path``; what must be rewritten goes to ``new_path``.
 
     Returns all documents in their new shards, read from the untouched folders
@@ -109,7 +114,7 @@ def rebalance(spark: SparkSession, path: str, new_path: str, shards: int = SHARD
     within the shard.  Sizes differ by no more than a few blocks, or by the
     largest document where that is more.
     """
-    old = spark.read.parquet(path)
+    old = spark.read.schema(schema).parquet(path)
     # At most shards x BLOCKS rows, whatever the corpus holds.
     held = old.groupBy("shard", "block").agg(F.sum("size").alias("size"), F.count("*").alias("n")).collect()
     blocks = {(row["shard"], row["block"]): row["size"] for row in held}
@@ -118,7 +123,6 @@ def rebalance(spark: SparkSession, path: str, new_path: str, shards: int = SHARD
     moved = F.broadcast(spark.createDataFrame([(*k, v) for k, v in moves.items()], "shard int, block int, to int"))
     rewritten = old.where(F.col("shard").isin(giving)).join(moved, ["shard", "block"], "left")
     rewritten.withColumn("shard", F.coalesce("to", "shard")).drop("to").write.option("compression", "zstd").partitionBy("shard").parquet(new_path)
-    schema = old.schema
     current = old.where(~F.col("shard").isin(giving)).unionByName(spark.read.schema(schema).parquet(new_path))
 
     counts, before, at = {(row["shard"], row["block"]): row["n"] for row in held}, [], defaultdict(int)
@@ -140,11 +144,12 @@ def balanced_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shard the corpus by source, then even out the shards' bytes with the fewest moves.
 
     Null texts count as empty and rows without doc_id share one block.  Rows
-    that repeat a doc_id each get a slot.
+    that repeat a doc_id each get a slot.  An empty table gives an empty result.
     """
     scratch = Scratch(spark)
     path, new_path = scratch.path("shards"), scratch.path("rebalanced")
-    write_shards(read_table(spark, tables_dir, "documents"), path, by_source())
-    return rebalance(spark, path, new_path).select(
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text", "source")
+    schema = write_shards(documents, path, by_source())
+    return rebalance(spark, path, new_path, schema).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
