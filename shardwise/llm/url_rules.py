@@ -12,7 +12,8 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shardwise.session import read_table
+from shardwise.llm.storage import Scratch
+from shardwise.session import read_table, sized_broadcast
 
 # (verdict, host and path): a rule fits its host with all subdomains, and paths that begin with its path.
 RULES = [
@@ -57,48 +58,72 @@ def url_tokens() -> Column:
     return F.array_distinct(F.filter(F.concat(labels, segments), lambda x: ~x.isin("host:", "path:")))
 
 
-def mine_rules(examples: DataFrame, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
-    """(tokens, verdict, confidence, support) mined from rows with ``tokens`` and ``verdict``.
+def inseparable_tokens(examples: DataFrame, min_support: float) -> dict[str, str]:
+    """Frequent tokens that stand in exactly the same examples as another one, and the first token of each such group.
 
-    Support bounds their number whatever the corpus holds.  A rule is dropped
-    when fewer of its tokens already give the same verdict as surely.
+    A host's labels or a site's fixed path segments always come together.  Mined one by one, every
+    subset of them would be a rule of its own.  Frequent tokens are at most the mean number of tokens
+    of a URL divided by ``min_support``, however many URLs there are.
     """
-    baskets = examples.select(F.concat("tokens", F.array(F.concat(F.lit(_VERDICT), "verdict"))).alias("items"))
-    model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(baskets)
-    rules = (
-        model.associationRules.where(F.startswith(F.element_at("consequent", 1), F.lit(_VERDICT)))
-        .select(F.array_sort("antecedent").alias("tokens"), F.substring(F.element_at("consequent", 1), len(_VERDICT) + 1, 100).alias("verdict"),
-                "confidence", "support")
+    tokens = examples.select("tokens", "verdict", F.xxhash64("tokens", "verdict").cast("decimal(20,0)").alias("example"))
+    places = tokens.select(F.explode("tokens").alias("token"), "example").groupBy("token").agg(
+        F.count("*").alias("n"), F.sum("example").alias("sum"), F.sum(F.xxhash64("example").cast("decimal(20,0)")).alias("sum_again")
+    )
+    groups = (
+        places.where(F.col("n") >= min_support * examples.count()).groupBy("n", "sum", "sum_again")
+        .agg(F.array_sort(F.collect_list("token")).alias("tokens")).where(F.size("tokens") > 1)
     )
-    wider = rules.select(F.col("tokens").alias("fewer"), F.col("verdict").alias("same"), F.col("confidence").alias("sure"))
-    redundant = (
-        (F.col("verdict") == F.col("same")) & (F.size("fewer") < F.size("tokens"))
-        & (F.size(F.array_except("fewer", "tokens")) == 0) & (F.col("sure") >= F.col("confidence"))
+    return {token: row["tokens"][0] for row in groups.collect() for token in row["tokens"][1:]}
+
+
+def mine_rules(
+    examples: DataFrame, scratch: Scratch, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE
+) -> DataFrame:
+    """Rules mined from rows with ``tokens`` and ``verdict``, by token: token, first, id, needs, verdict, confidence, support.
+
+    Tokens that always come together are mined as the ``first`` of them.  Rule ``id`` fits a URL
+    that has tokens of ``needs`` such groups.
+    """
+    others = inseparable_tokens(examples, min_support)
+    single = F.array_except("tokens", F.lit(list(others)).cast("array<string>"))
+    baskets = examples.select(F.concat(single, F.array(F.concat(F.lit(_VERDICT), "verdict"))).alias("items"))
+    model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(baskets)
+    verdict = F.element_at("consequent", 1)
+    rules = scratch.table(
+        model.associationRules.where(F.startswith(verdict, F.lit(_VERDICT))).withColumn("id", F.monotonically_increasing_id())
+        .select("id", F.array_sort("antecedent").alias("tokens"), F.substring(verdict, len(_VERDICT) + 1, 100).alias("verdict"), "confidence", "support"),
+        "rules",
     )
-    return rules.join(wider, redundant, "left_anti")
+    # A rule that is no surer than the same one with a token less never decides.
+    one_less = rules.select("id", "verdict", "confidence", F.explode(F.transform("tokens", lambda x: F.array_remove("tokens", x))).alias("fewer"))
+    wider = rules.select(F.col("tokens").alias("fewer"), "verdict", F.col("confidence").alias("sure"))
+    idle = one_less.join(wider, ["fewer", "verdict"]).where(F.col("sure") >= F.col("confidence")).select("id")
+    rules = rules.join(idle, "id", "left_anti").select("id", F.size("tokens").alias("needs"), F.explode("tokens").alias("first"), "verdict", "confidence", "support")
+    alike = scratch.spark.createDataFrame(list(others.items()), "token string, first string")
+    return rules.withColumn("token", F.col("first")).unionByName(rules.join(F.broadcast(alike), "first"))
 
 
 def judge_urls(pages: DataFrame, rules: list[tuple[str, str]] = RULES) -> DataFrame:
     """page_id, host, path, rule and verdict of every page.
 
     ``rule`` is the longest listed rule that fits.  Without one it is null, and
-    the surest mined rule whose tokens are all in the URL decides, or the default
-    verdict.  A null URL or one without ``://`` has an empty host and path.  Rows
-    that repeat page_id and URL come out once.
+    the surest mined rule that fits decides, or the default verdict.  A null URL
+    or one without ``://`` has an empty host and path.  Rows that repeat page_id
+    and URL come out once.  Other columns are ignored.  An empty table gives an
+    empty result.
     """
+    scratch = Scratch(pages.sparkSession)
     judged = (
         pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
         .withColumn("listed", listed_rule(rules)).withColumn("tokens", url_tokens())
     )
     examples = judged.where("listed is not null").select("tokens", "listed.verdict")
-    mined = mine_rules(examples).withColumn("id", F.monotonically_increasing_id())
-    # Each rule holds at least MIN_SUPPORT of the examples, which bounds the index.
-    index = F.broadcast(mined.select("id", "verdict", "confidence", "support", F.size("tokens").alias("needs"), F.explode("tokens").alias("token")))
+    index = sized_broadcast(mine_rules(examples, scratch))
     key = ["page_id", "host", "path", "listed"]
     tokens = F.when(F.col("listed").isNull(), F.col("tokens")).otherwise(F.array().cast("array<string>"))
     met = (
         judged.select(*key, F.explode_outer(tokens).alias("token")).join(index, "token", "left")
-        .groupBy(*key, "id").agg(F.countDistinct("token").alias("has"), *(F.first(c).alias(c) for c in ("verdict", "confidence", "support", "needs")))
+        .groupBy(*key, "id").agg(F.countDistinct("first").alias("has"), *(F.first(c).alias(c) for c in ("verdict", "confidence", "support", "needs")))
     )
     surest = F.max(F.when(F.col("has") == F.col("needs"), F.struct("confidence", "support", "verdict")))
     return met.groupBy(*key).agg(surest.alias("mined")).select(
