@@ -38,46 +38,12 @@ DOTTED_NAMES = {
 }
 
 
-def _quoted(name: str) -> str:
-    return f"`{name.replace('`', '``')}`"
-
-
 def rename_columns(df: DataFrame, mapping: Mapping[str, str] = DOTTED_NAMES) -> DataFrame:
     """Rename columns by ``mapping``; names that are absent are skipped."""
     present = {old: new for old, new in mapping.items() if old in df.columns}
     return df.withColumnsRenamed(present) if present else df
 
 
-def cast_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """Cast columns with ``try_cast``; a cell that does not convert is NULL.
-
-    INT targets go through DOUBLE text parsing, so ``7.9`` becomes 7.
-    """
-    out = {}
-    for name, target in types.items():
-        c = F.col(_quoted(name))
-        if target in ("int", "integer"):
-            out[name] = parse_int(c.cast("string"))
-        else:
-            out[name] = c.try_cast(target)
-    return df.withColumns(out)
-
-
-def normalize_case(df: DataFrame, cols: Iterable[str]) -> DataFrame:
-    """Upper-case text columns (full Unicode); nothing is trimmed."""
-    return df.withColumns({c: F.upper(F.col(_quoted(c))) for c in cols})
-
-
-def sentinel_to_null(df: DataFrame, cols: Iterable[str], sentinel: str = "?") -> DataFrame:
-    """Turn cells equal to exactly ``sentinel`` into NULL."""
-    return df.withColumns({c: F.nullif(F.col(_quoted(c)), F.lit(sentinel)) for c in cols})
-
-
-def fill_constants(df: DataFrame, values: Mapping[str, str]) -> DataFrame:
-    """Replace NULL by a constant per column."""
-    return df.withColumns({c: F.coalesce(F.col(_quoted(c)), F.lit(v)) for c, v in values.items()})
-
-
 def cleaned_cells(fill_unknown: bool = True, with_income: bool = True) -> dict[str, Column]:
     """Expressions for the cleaned attribute columns, keyed by name, in raw order.
 

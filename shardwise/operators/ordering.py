@@ -193,11 +193,6 @@ def assign_folds(df: DataFrame, key: Sequence[str], k: int = 3, seed: int = 42,
     return df.withColumn(out, F.floor(seeded_unit(key, seed, FOLD_SALT) * F.lit(k)).cast("int"))
 
 
-def repartition_by(df: DataFrame, n: int, cols: Sequence[str]) -> DataFrame:
-    """Hash rows into ``n`` partitions on ``cols``; equal keys share a partition."""
-    return df.repartition(n, *cols)
-
-
 def slice_rows(df: DataFrame, index: str, lo: int | None = None, hi: int | None = None) -> DataFrame:
     """Rows whose ``index`` lies in the half-open range [lo, hi)."""
     cond = F.lit(True)

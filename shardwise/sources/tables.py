@@ -39,17 +39,30 @@ def read_parquet(spark: SparkSession, path: str, schema: T.StructType | None = N
         raise
 
 
+def read_text(spark: SparkSession, path: str, partitions: Sequence[T.StructField] = ()) -> DataFrame:
+    """Lines of text files, with the ``partitions`` columns that the folders name; a missing path is an error naming it."""
+    schema = T.StructType([T.StructField("value", T.StringType()), *partitions])
+    try:
+        return spark.read.schema(schema).text(path)
+    except AnalysisException as exc:
+        _reraise_missing(path, exc)
+        raise
+
+
 def read_csv(
-    spark: SparkSession, path: str, schema: T.StructType | None = None, line_breaks_in_cells: bool = False
+    spark: SparkSession, path: str, schema: T.StructType | None = None, line_breaks_in_cells: bool = False,
+    doubled_quotes: bool = False,
 ) -> DataFrame:
     """Read CSV with a header.  With a schema nothing is inferred; cells are kept as written.
 
     Quoted cells may hold line breaks only if ``line_breaks_in_cells`` is set,
-    because then one task has to read each file whole.
+    because then one task has to read each file whole.  Quotes in a cell are
+    escaped by a backslash, or by another quote if ``doubled_quotes`` is set.
     """
     reader = spark.read.option("header", True).option("ignoreLeadingWhiteSpace", False).option(
         "ignoreTrailingWhiteSpace", False
     ).option("multiLine", line_breaks_in_cells)
+    reader = reader.option("escape", '"') if doubled_quotes else reader
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
     try:
         return reader.csv(path)
@@ -58,14 +71,6 @@ def read_csv(
         raise
 
 
-def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Write Parquet, replacing what is there (only the written partitions when partitioned)."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
-    writer.parquet(path)
-
-
 def write_compacted(df: DataFrame, path: str, files: int | None = None,
                     rows_per_file: int = ROWS_PER_COMPACTED_FILE) -> int:
     """Rewrite a table into few large Parquet files, sized by row count.
