@@ -15,7 +15,9 @@ independent of each other.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,6 +30,7 @@ HOLDOUT_SALT = "holdout"
 FOLD_SALT = "fold"
 
 _UNIT_BITS = 53
+_HASH_BITS, _STEP_BITS = 64, 16
 
 
 def _as_col(c: str | Column) -> Column:
@@ -134,12 +137,72 @@ def shuffled_index(
     )
 
 
-def _named_shards(position: Column, first: Column, second: Column, names: Sequence[str]) -> Column:
-    return (
-        F.when(position < first, names[0])
-        .when(position < second, names[1])
-        .otherwise(names[2])
-    )
+@dataclass(frozen=True)
+class CutPoint:
+    """Where a cut falls in hash order: before the row ``copies`` places into those with this hash."""
+
+    hash: int
+    copies: int
+
+
+def find_cut_points(hashes: DataFrame, ranks: Sequence[int]) -> list[CutPoint]:
+    """The cut before each 0-based rank in the order of the LONG column ``hash``; ranks must be below the row count.
+
+    The hash is narrowed down 16 bits at a time.  Each pass counts rows by the next 16 bits, only among
+    those that share the bits found so far, so at most 65,536 counts per cut reach the driver and no row moves.
+    """
+    found: list[int | None] = [None] * len(ranks)
+    left, points = list(ranks), [None] * len(ranks)
+    for known in range(0, _HASH_BITS, _STEP_BITS):
+        inside = hashes.where(F.shiftright("hash", _HASH_BITS - known).isin(sorted(set(found)))) if known else hashes
+        counts = inside.groupBy(F.shiftright("hash", _HASH_BITS - known - _STEP_BITS).alias("prefix")).agg(
+            F.count(F.lit(1)).alias("n"), F.min("hash").alias("low"), F.max("hash").alias("high")
+        )
+        ordered = sorted(counts.collect(), key=lambda row: row["prefix"])
+        for i, parent in enumerate(found):
+            single = False
+            for row in ordered:
+                if known and row["prefix"] >> _STEP_BITS != parent:
+                    continue
+                if left[i] < row["n"]:
+                    found[i], points[i] = row["prefix"], CutPoint(row["low"], left[i])
+                    single = row["low"] == row["high"]
+                    break
+                left[i] -= row["n"]
+            if not single:
+                points[i] = None
+        if all(points):
+            break
+    return points
+
+
+def _split_at(df: DataFrame, key: Sequence[str], cuts: Callable[[int], Sequence[int]], names: Sequence[str], seed: int, out: str) -> DataFrame:
+    """Name each row's shard, cut before the ranks ``cuts(row count)`` of a seeded order, without shuffling the rows.
+
+    The order is by a seeded hash of ``key``.  Only rows whose hash a cut divides, which are copies of one
+    row, are ranked among each other; all others learn their shard from their own hash.
+    """
+    hashed = df.withColumn("__hash", seeded_hash(key, seed, SHUFFLE_SALT))
+    hashes = hashed.select(F.col("__hash").alias("hash"))
+    n = hashes.count()
+    if not n:
+        return df.withColumn(out, F.lit(names[0]))
+    points = find_cut_points(hashes, cuts(n))
+
+    def shard(rank: Column) -> Column:
+        passed = F.lit(0)
+        for point in points:
+            behind = (F.col("__hash") > point.hash) | ((F.col("__hash") == point.hash) & (rank >= point.copies))
+            passed = passed + behind.cast("int")
+        return F.get(F.array(*map(F.lit, names)), passed)
+
+    divided = [point.hash for point in points if point.copies]
+    if not divided:
+        return hashed.withColumn(out, shard(F.lit(0))).drop("__hash")
+    whole = hashed.where(~F.col("__hash").isin(divided)).withColumn(out, shard(F.lit(0)))
+    copies = hashed.where(F.col("__hash").isin(divided)).withColumn("__tie", F.monotonically_increasing_id())
+    ranked = running_totals(copies, ["__tie"], {"__rank": F.lit(1).cast("long")}, partition_by=["__hash"], totals=False)
+    return whole.drop("__hash").unionByName(ranked.withColumn(out, shard(F.col("__rank") - 1)).select(*df.columns, out))
 
 
 def split_by_shares(
@@ -151,11 +214,8 @@ def split_by_shares(
     out: str = "shard",
 ) -> DataFrame:
     """Exact shards of floor(s1*n), floor(s2*n) and the remaining rows after a seeded shuffle."""
-    idx = shuffled_index(df, key, seed=seed, out="__pos")
-    n = F.col("__pos_count").cast("double")
-    first = F.floor(F.lit(shares[0]) * n)
-    second = first + F.floor(F.lit(shares[1]) * n)
-    return idx.withColumn(out, _named_shards(F.col("__pos"), first, second, names)).drop("__pos", "__pos_count")
+    ends = lambda n: (math.floor(shares[0] * n), math.floor(shares[0] * n) + math.floor(shares[1] * n))
+    return _split_at(df, key, ends, names, seed, out)
 
 
 def split_by_cuts(
@@ -167,11 +227,7 @@ def split_by_cuts(
     out: str = "shard",
 ) -> DataFrame:
     """Shards cut at positions floor(c1*n) and floor(c2*n) of a seeded shuffle."""
-    idx = shuffled_index(df, key, seed=seed, out="__pos")
-    n = F.col("__pos_count").cast("double")
-    first = F.floor(F.lit(cuts[0]) * n)
-    second = F.floor(F.lit(cuts[1]) * n)
-    return idx.withColumn(out, _named_shards(F.col("__pos"), first, second, names)).drop("__pos", "__pos_count")
+    return _split_at(df, key, lambda n: [math.floor(cut * n) for cut in cuts], names, seed, out)
 
 
 def train_test_split(
