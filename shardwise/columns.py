@@ -109,6 +109,15 @@ REQUEST_SCHEMA = T.StructType(
     + [T.StructField(c, T.StringType()) for c in REQUEST_CELLS]
 )
 
+OUTCOME_SCHEMA = T.StructType(
+    [
+        T.StructField("outcome_id", T.LongType()),
+        T.StructField("request_id", T.LongType()),
+        T.StructField("reported_at", T.TimestampType()),
+        T.StructField("income", T.StringType()),
+    ]
+)
+
 BATCH_SCHEMA = T.StructType(
     [
         T.StructField("batch_id", T.LongType()),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shardwise.columns import BATCH_SCHEMA, LANDED_SCHEMA, REQUEST_SCHEMA
+from shardwise.columns import BATCH_SCHEMA, LANDED_SCHEMA, OUTCOME_SCHEMA, REQUEST_SCHEMA
 from shardwise.session import table_path
 from shardwise.sources.tables import read_parquet
 
@@ -28,5 +28,10 @@ def score_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_parquet(spark, table_path(tables_dir, "score_requests"), REQUEST_SCHEMA)
 
 
+def request_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Incomes that people reported after their scoring request."""
+    return read_parquet(spark, table_path(tables_dir, "request_outcomes"), OUTCOME_SCHEMA)
+
+
 def param_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_parquet(spark, table_path(tables_dir, "param_grid"))

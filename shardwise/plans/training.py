@@ -8,8 +8,10 @@ over from earlier runs, so results follow the input as it grows.
 from __future__ import annotations
 
 import logging
+import re
 import time
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import StandardScaler
@@ -20,7 +22,7 @@ from shardwise.operators import evaluation, features, modeling, ordering
 from shardwise.operators.features import CENSUS
 from shardwise.plans import shards
 from shardwise.plans.inputs import param_grid
-from shardwise.plans.profiles import features_with_node
+from shardwise.plans.profiles import written_features
 from shardwise.plans.requests import REQUEST_KEY, prepare_request_features
 from shardwise.session import work_dir
 from shardwise.sources.metrics_store import read_metrics, write_metrics
@@ -38,32 +40,32 @@ PRECISE_MAX_ITER = 1000
 PRECISE_TOL = 1e-12
 
 
-def _feature_rows(spark: SparkSession, tables_dir: str, node: str | None = None) -> DataFrame:
-    rows = features_with_node(spark, tables_dir)
-    return rows if node is None else rows.where(F.col("node_id") == node)
+def feature_rows(spark: SparkSession, tables_dir: str, node: str | None = None) -> DataFrame:
+    """Features of the rows landed so far, derived once: a job's many passes read the written table, or one node's part."""
+    return written_features(spark, tables_dir, node)
 
 
-def _split(df: DataFrame, seed: int = 42) -> DataFrame:
+def holdout(df: DataFrame, seed: int = 42) -> DataFrame:
     return ordering.train_test_split(df, KEY, train_share=0.8, seed=seed)
 
 
 def impute_numeric_medians(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact lower medians of the numeric model inputs over all feature rows."""
-    return features.exact_lower_medians(_feature_rows(spark, tables_dir), CENSUS.numeric)
+    return features.exact_lower_medians(feature_rows(spark, tables_dir), CENSUS.numeric)
 
 
 def approx_impute_medians(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One-pass approximate medians of the numeric model inputs (rank error 0.001)."""
-    return features.approx_medians(_feature_rows(spark, tables_dir), CENSUS.numeric, rank_error=0.001)
+    return features.approx_medians(feature_rows(spark, tables_dir), CENSUS.numeric, rank_error=0.001)
 
 
 def category_index_dictionary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The index of every cleaned category value by falling frequency over all feature rows."""
-    return features.category_dictionary(_feature_rows(spark, tables_dir), CENSUS.categorical)
+    return features.category_dictionary(feature_rows(spark, tables_dir), CENSUS.categorical)
 
 
 def _assembled(spark: SparkSession, tables_dir: str) -> DataFrame:
-    feats = _feature_rows(spark, tables_dir)
+    feats = feature_rows(spark, tables_dir)
     medians = {r["column_name"]: r["median"] for r in features.exact_lower_medians(feats, CENSUS.numeric).collect()}
     filled = features.impute_with(feats, medians)
     encoders = Pipeline(stages=features.encoding_stages(CENSUS, impute=False, scale=False)).fit(filled)
@@ -98,7 +100,7 @@ def fit_logistic_coefficients(spark: SparkSession, tables_dir: str) -> DataFrame
     return spark.createDataFrame(values, "slot int, coefficient double")
 
 
-def _holdout_model(split: DataFrame) -> PipelineModel:
+def holdout_model(split: DataFrame) -> PipelineModel:
     """The baseline model fitted on the training rows of ``split``."""
     train = split.where("is_train").cache()
     try:
@@ -117,8 +119,8 @@ def _record(report: DataFrame, run_id: str, started: float, extra: dict | None =
 def train_and_evaluate(spark: SparkSession, tables_dir: str, run_id: str = ALL_ROWS_RUN) -> DataFrame:
     """Hold out 20%, fit the baseline model on the rest, evaluate the holdout and store the record."""
     started = time.monotonic()
-    split = _split(_feature_rows(spark, tables_dir))
-    model = _holdout_model(split)
+    split = holdout(feature_rows(spark, tables_dir))
+    model = holdout_model(split)
     scored = modeling.scored_for_evaluation(model, split.where(~F.col("is_train")))
     record = _record(evaluation.evaluation_report(scored, run_id), run_id, started)
     store = work_dir(spark, tables_dir, "model_run_metrics")
@@ -130,24 +132,30 @@ def train_and_evaluate(spark: SparkSession, tables_dir: str, run_id: str = ALL_R
 
 def predict_holdout(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Label, probability of class 1 and predicted class of every test row, from the baseline model."""
-    split = _split(_feature_rows(spark, tables_dir))
-    model = _holdout_model(split)
+    split = holdout(feature_rows(spark, tables_dir))
+    model = holdout_model(split)
     test = modeling.with_label(split.where(~F.col("is_train")))
     return modeling.predict(model, test, keep=[*KEY, "label"])
 
 
 def node_model_path(spark: SparkSession, tables_dir: str, run_id: str) -> str:
     """Folder of the model that the run ``run_id`` of ``train_per_node`` fitted."""
-    return work_dir(spark, tables_dir, "models", "runs", run_id.replace(" ", "_").replace("/", "_"))
+    # Different ids give different folders: every other character is written as its number.
+    name = re.sub(r"[^A-Za-z0-9-]", lambda match: f"_{ord(match[0]):x}_", run_id)
+    return work_dir(spark, tables_dir, "models", "runs", name)
 
 
-def train_run(spark: SparkSession, tables_dir: str, node: str | None = None) -> DataFrame:
+def train_run(spark: SparkSession, tables_dir: str, node: str | None = None, table: DataFrame | None = None) -> DataFrame:
     """One independent run: the node's rows (or all rows), its own split, model and test metrics.
 
-    The fitted model is saved under ``node_model_path``.  A failure names the run's node.
+    Reads the written feature ``table`` if given, of which only the node's part is scanned.  The fitted
+    model is saved under ``node_model_path``.  A failure names the run's node.
     """
     run_id = node or ALL_ROWS_RUN
-    rows = _feature_rows(spark, tables_dir, node=node)
+    if table is None:
+        rows = feature_rows(spark, tables_dir, node)
+    else:
+        rows = table if node is None else table.where(F.col("node_id") == node)
     store = work_dir(spark, tables_dir, "node_run_metrics")
     return _run_on(rows, run_id, store, node_model_path(spark, tables_dir, run_id))
 
@@ -155,7 +163,7 @@ def train_run(spark: SparkSession, tables_dir: str, node: str | None = None) ->
 def _run_on(rows: DataFrame, run_id: str, store: str, model_path: str | None = None) -> DataFrame:
     """Split the rows, fit the baseline model, evaluate its holdout and store the record under ``run_id``."""
     started = time.monotonic()
-    split = _split(rows).cache()
+    split = holdout(rows).cache()
     try:
         counts = split.groupBy().agg(
             F.count_if("is_train").alias("n_train"), F.count_if(~F.col("is_train")).alias("n_test")
@@ -181,11 +189,11 @@ def _run_on(rows: DataFrame, run_id: str, store: str, model_path: str | None = N
 
 def train_per_node(spark: SparkSession, tables_dir: str, parallelism: int = 4) -> DataFrame:
     """An independent baseline model and test metrics for every node, plus one over all rows."""
-    feats = _feature_rows(spark, tables_dir)
+    feats = feature_rows(spark, tables_dir)
     nodes = [r["node_id"] for r in feats.select("node_id").distinct().orderBy("node_id").collect()]
     runs = [*nodes, None]
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        list(pool.map(lambda n: train_run(spark, tables_dir, n), runs))
+        list(pool.map(lambda n: train_run(spark, tables_dir, n, feats), runs))
     store = read_metrics(spark, work_dir(spark, tables_dir, "node_run_metrics"))
     wanted = [n or ALL_ROWS_RUN for n in runs]
     return store.where(F.col("node_id").isin(wanted)).select(
@@ -198,7 +206,7 @@ def train_per_feature_shard(spark: SparkSession, tables_dir: str, parallelism: i
     """An independent baseline model and test metrics for each written 40/30/30 feature shard, plus one over all rows."""
     shards.shard_features(spark, tables_dir)
     runs = {name: shards.written_feature_shard(spark, tables_dir, name) for name in shards.SHARD_NAMES}
-    runs[ALL_ROWS_RUN] = _feature_rows(spark, tables_dir)
+    runs[ALL_ROWS_RUN] = feature_rows(spark, tables_dir)
     store = work_dir(spark, tables_dir, "feature_shard_run_metrics")
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         list(pool.map(lambda run_id: _run_on(runs[run_id], run_id, store), runs))
@@ -208,7 +216,7 @@ def train_per_feature_shard(spark: SparkSession, tables_dir: str, parallelism: i
     )
 
 
-def _grid(spark: SparkSession, tables_dir: str) -> list[tuple[int, modeling.Penalty]]:
+def tuning_grid(spark: SparkSession, tables_dir: str) -> list[tuple[int, modeling.Penalty]]:
     rows = param_grid(spark, tables_dir).where(F.col("origin") == "grid").orderBy("candidate_id").collect()
     return [
         (int(r["candidate_id"]), modeling.Penalty(float(r["reg_param"]), float(r["elastic_net_param"]),
@@ -217,15 +225,19 @@ def _grid(spark: SparkSession, tables_dir: str) -> list[tuple[int, modeling.Pena
     ]
 
 
-def _cv_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Mean fold ROC area of every grid candidate, one row each."""
-    split = _split(_feature_rows(spark, tables_dir))
-    train = ordering.assign_folds(split.where("is_train"), KEY, k=3).cache()
-    candidates = _grid(spark, tables_dir)
+def _scored_candidates(train: DataFrame, candidates: list[tuple[int, modeling.Penalty]]) -> list[tuple[int, float]]:
+    """Mean fold ROC area of every candidate over the training rows."""
+    folded = ordering.assign_folds(train, KEY, k=3).cache()
     try:
-        scores = modeling.cross_validate(train, candidates)
+        return modeling.cross_validate(folded, candidates)
     finally:
-        train.unpersist()
+        folded.unpersist()
+
+
+def _cv_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Settings and mean fold ROC area of every grid candidate, one row each."""
+    candidates = tuning_grid(spark, tables_dir)
+    scores = _scored_candidates(holdout(feature_rows(spark, tables_dir)).where("is_train"), candidates)
     best_id, _ = modeling.pick_best(scores)
     by_id = dict(candidates)
     rows = [
@@ -253,22 +265,33 @@ def best_params_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def tune_and_evaluate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Pick the penalty by cross-validated ROC area, refit it on all training rows and evaluate the holdout."""
-    best = _cv_scores(spark, tables_dir).where("is_best").first()
-    split = _split(_feature_rows(spark, tables_dir))
+@dataclass(frozen=True)
+class Tuned:
+    """The winner of a grid search, refitted on all training rows, and its report on the test rows."""
+
+    candidate_id: int
+    cv_auc: float
+    model: PipelineModel
+    report: DataFrame
+
+
+def tune(split: DataFrame, candidates: list[tuple[int, modeling.Penalty]]) -> Tuned:
+    """Pick the penalty by cross-validated ROC area, refit it on the training rows of ``split`` and evaluate the rest."""
     train = split.where("is_train").cache()
     try:
-        penalty = modeling.Penalty(best["reg_param"], best["elastic_net_param"], best["max_iter"])
-        model = modeling.fit_pipeline(train, penalty=penalty)
+        best_id, best_auc = modeling.pick_best(_scored_candidates(train, candidates))
+        model = modeling.fit_pipeline(train, penalty=dict(candidates)[best_id])
     finally:
         train.unpersist()
     scored = modeling.scored_for_evaluation(model, split.where(~F.col("is_train")))
-    report = evaluation.evaluation_report(scored, "tuned").select(*REPORT_COLUMNS)
-    return report.select(
-        F.lit(int(best["candidate_id"])).alias("best_candidate_id"),
-        F.lit(float(best["mean_auc"])).alias("best_cv_auc"),
-        *REPORT_COLUMNS,
+    return Tuned(int(best_id), float(best_auc), model, evaluation.evaluation_report(scored, "tuned").select(*REPORT_COLUMNS))
+
+
+def tune_and_evaluate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tune the model over the grid and evaluate the winner on the holdout."""
+    tuned = tune(holdout(feature_rows(spark, tables_dir)), tuning_grid(spark, tables_dir))
+    return tuned.report.select(
+        F.lit(tuned.candidate_id).alias("best_candidate_id"), F.lit(tuned.cv_auc).alias("best_cv_auc"), *REPORT_COLUMNS
     )
 
 
@@ -277,8 +300,8 @@ SWEEP_THRESHOLDS = [round(0.05 * i, 2) for i in range(1, 20)]
 
 
 def _holdout_scored(spark: SparkSession, tables_dir: str) -> DataFrame:
-    split = _split(_feature_rows(spark, tables_dir))
-    model = _holdout_model(split)
+    split = holdout(feature_rows(spark, tables_dir))
+    model = holdout_model(split)
     return modeling.scored_for_evaluation(model, split.where(~F.col("is_train")))
 
 
@@ -300,8 +323,8 @@ def calibration_by_score_decile(spark: SparkSession, tables_dir: str) -> DataFra
 
 def coefficient_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every coefficient of the baseline holdout model, named by the numeric column or category it weighs."""
-    split = _split(_feature_rows(spark, tables_dir))
-    model = _holdout_model(split)
+    split = holdout(feature_rows(spark, tables_dir))
+    model = holdout_model(split)
     slots = modeling.coefficient_slots(model, split)
     return spark.createDataFrame(
         slots, "slot int, feature_column string, category_value string, coefficient double"
@@ -315,8 +338,8 @@ def global_model_metrics_by_node(spark: SparkSession, tables_dir: str) -> DataFr
     own split holds out exactly the rows that the whole-table split holds
     out for that node; the two models are compared on identical test rows.
     """
-    split = _split(_feature_rows(spark, tables_dir))
-    model = _holdout_model(split)
+    split = holdout(feature_rows(spark, tables_dir))
+    model = holdout_model(split)
     scored = modeling.scored_for_evaluation(model, split.where(~F.col("is_train")), keep=["node_id"])
     whole = evaluation.evaluation_report(scored, "", by=["node_id"]).select(
         "node_id",

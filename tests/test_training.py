@@ -119,7 +119,7 @@ def test_coefficient_report_names_every_slot(spark, small_dir, baseline_run):
     assert slots == list(range(-1, len(report) - 1))
     numeric = [r["feature_column"] for r in report if r["category_value"] is None and r["slot"] >= 0]
     assert numeric == list(CENSUS.numeric)
-    feats = training._split(training._feature_rows(spark, small_dir)).where("is_train")
+    feats = training.holdout(training.feature_rows(spark, small_dir)).where("is_train")
     for col in CENSUS.categorical:
         seen = {r[0] for r in feats.select(col).where(F.col(col).isNotNull()).distinct().collect()}
         named = [r["category_value"] for r in report if r["feature_column"] == col]
