@@ -67,8 +67,12 @@ def current_rows(rows: DataFrame, batches: DataFrame) -> DataFrame:
     the de-duplication is combined map-side, so a hot group of copies never
     reaches one task whole).
     """
-    current = sized_broadcast(current_loads(batches).select("batch_id", "shard_file"))
-    joined = rows.join(current, "batch_id", "inner")
+    return rows_of_loads(rows, current_loads(batches))
+
+
+def rows_of_loads(rows: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Rows of the ``chosen`` loads (batch_id, shard_file), each line once."""
+    joined = rows.join(sized_broadcast(chosen.select("batch_id", "shard_file")), "batch_id", "inner")
     return joined.dropDuplicates(["batch_id", "line_no"]).select(
         "row_id", "node_id", "batch_id", "shard_file", "line_no", *ATTRIBUTE_CELLS
     )
@@ -133,6 +137,29 @@ def load_counts(rows: DataFrame, batches: DataFrame) -> DataFrame:
     )
 
 
+def checked_loads(rows: DataFrame, batches: DataFrame) -> DataFrame:
+    """Per load: its problems, whether it passed, and whether it is its file's newest extract that did.
+
+    A load has the problem ``header`` if columns are missing or unexpected, and ``truncated`` or ``excess``
+    if it landed fewer or more lines than declared.  What isn't recorded is no problem.
+    """
+    headers = header_checks(batches).select(
+        "batch_id", ((F.size("missing_columns") > 0) | (F.size("unexpected_columns") > 0)).alias("bad_header")
+    )
+    counts = load_counts(rows, batches).select("batch_id", "distinct_lines", "status")
+    problems = F.array_compact(F.array(
+        F.when(F.col("bad_header"), F.lit("header")), F.when(F.col("status").isin("truncated", "excess"), F.col("status"))
+    ))
+    checked = batches.join(headers, "batch_id").join(counts, "batch_id").withColumn("problems", problems)
+    checked = checked.withColumn("passed", F.size("problems") == 0)
+    newest = Window.partitionBy("shard_file", "passed").orderBy(F.desc("extracted_at"), F.desc("batch_id"))
+    merged = F.col("passed") & (F.row_number().over(newest) == 1)
+    return checked.withColumn("merged", merged).select(
+        "batch_id", "shard_file", "problems", "passed", "merged",
+        F.when(F.col("merged"), F.col("distinct_lines")).otherwise(0).cast("long").alias("merged_rows"),
+    )
+
+
 def late_loads(batches: DataFrame, max_delay_hours: float = 24.0) -> DataFrame:
     """Loads delayed beyond ``max_delay_hours`` or carrying an older extract than an earlier load of the file."""
     arrival = (
