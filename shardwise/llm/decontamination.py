@@ -4,12 +4,15 @@ Texts become runs of overlapping five-word shingles.  A window as long as an ite
 gets a 60-bit SimHash from running sums over its shingles.  Fingerprints within
 the radius agree, up to a few bits, in at least one of four blocks; items are
 indexed under every such variant of their blocks, so no pair within the radius is
-missed.  Candidates are then compared exactly, by their shingle counts.  Items too
-long for the running sums are compared exactly with every window of their size.
+missed.  Candidates are then compared exactly, by their shingle counts, which a
+running sum gives for all windows at once.  Items are searched for in groups of
+similar length, so that the work grows with their length and not with its square.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
+from dataclasses import dataclass
 from functools import reduce
 from itertools import combinations
 
@@ -17,21 +20,53 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shardwise.llm.storage import Scratch
-from shardwise.session import read_table
+from shardwise.session import read_table, sized_broadcast
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
 RADIUS = 15
 # A benchmark of more distinct shingles than this is searched for in parts.
 SHINGLES_PER_PASS = 1_000_000
-CELL = 64
+# Documents are cut into cells as long as the items searched for, and at least this long.
+LEAST_CELL = 64
 
 _SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _BLOCKS, _BLOCK_BITS = 4, 15
-# Sums of 15 bits side by side in one long: column k holds bits k, k + 15, k + 30 and k + 45 of each hash.
-_COLUMNS = 15
-_ONES = sum(1 << 15 * lane for lane in range(4))
-_MOST = (1 << 14) - 1
+
+
+@dataclass(frozen=True)
+class Lanes:
+    """Sums of hash bits, side by side in longs of ``lanes`` sums with ``columns`` bits each.
+
+    Column k holds the bits k, k + columns, and so on of each hash, so ``columns`` longs count all 60 bits.
+    """
+
+    lanes: int
+    columns: int
+
+    @property
+    def ones(self) -> int:
+        return sum(1 << self.columns * lane for lane in range(self.lanes))
+
+    @property
+    def most(self) -> int:
+        """The most hashes whose bits a lane can count and compare."""
+        return (1 << self.columns - 1) - 1
+
+    def split(self, hashed: Column) -> list[Column]:
+        return [F.shiftright(hashed, k).bitwiseAND(self.ones) for k in range(self.columns)]
+
+    def fingerprint(self, sums: list[Column], n: Column) -> Column:
+        """Bits set in more than half of ``n`` hashes: twice a lane's sum plus the fill reaches its top bit."""
+        top = self.columns - 1
+        fill = (F.lit(self.most).cast("long") - n) * F.lit(self.ones)
+        bits = [F.shiftright((total * 2 + fill).bitwiseAND(self.ones << top), top - k) for k, total in enumerate(sums)]
+        return reduce(lambda a, b: a.bitwiseOR(b), bits)
+
+
+def lanes_for(length: int) -> Lanes:
+    """The most compact lanes that can count windows of ``length`` shingles."""
+    return next(lanes for lanes in (Lanes(4, 15), Lanes(2, 30)) if length <= lanes.most)
 
 
 def word_list(text: Column) -> Column:
@@ -49,74 +84,64 @@ def _places(n_words: Column) -> Column:
     return F.when(n_words > 0, F.sequence(F.lit(0), last)).otherwise(F.array().cast("array<int>"))
 
 
-def _lanes(hashed: Column) -> list[Column]:
-    return [F.shiftright(hashed, k).bitwiseAND(_ONES) for k in range(_COLUMNS)]
-
-
-def _fingerprint(sums: list[Column], n: Column) -> Column:
-    """Bits set in more than half of ``n`` hashes: twice a lane's sum plus the fill reaches its top bit."""
-    fill = (F.lit(_MOST).cast("long") - n) * F.lit(_ONES)
-    bits = [F.shiftright((total * 2 + fill).bitwiseAND(_ONES << 14), 14 - k) for k, total in enumerate(sums)]
-    return reduce(lambda a, b: a.bitwiseOR(b), bits)
-
-
 def _block(fingerprint: Column, number: int) -> Column:
     return F.shiftright(fingerprint, number * _BLOCK_BITS).bitwiseAND((1 << _BLOCK_BITS) - 1)
 
 
 def benchmark_items(benchmark: DataFrame) -> DataFrame:
-    """item_id, n, shingles and fingerprint of each item; items without words are left out.
-
-    Items of more than _MOST shingles have no fingerprint.
-    """
+    """item_id, n and shingles of each item; items without words are left out."""
     words = benchmark.select("item_id", word_list(F.col("text")).alias("words")).where(F.size("words") > 0)
     rows = words.select("item_id", "words", F.explode(_places(F.size("words"))).alias("at")).select("item_id", _shingle(F.col("words"), F.col("at")).alias("shingle"))
-    sums = rows.groupBy("item_id").agg(
-        F.count("*").alias("n"), F.collect_list("shingle").alias("shingles"), *(F.try_sum(x).alias(f"s{k}") for k, x in enumerate(_lanes(F.col("shingle"))))
+    return rows.groupBy("item_id").agg(F.count("*").alias("n"), F.collect_list("shingle").alias("shingles"))
+
+
+def _fingerprints(items: DataFrame, lanes: Lanes) -> DataFrame:
+    """item_id, n and fingerprint of each item."""
+    names = [f"s{k}" for k in range(lanes.columns)]
+    sums = items.select("item_id", "n", F.explode("shingles").alias("shingle")).groupBy("item_id", "n").agg(
+        *(F.sum(x).alias(name) for name, x in zip(names, lanes.split(F.col("shingle"))))
     )
-    fingerprint = F.when(F.col("n") <= _MOST, _fingerprint([F.col(f"s{k}") for k in range(_COLUMNS)], F.col("n")))
-    return sums.select("item_id", "n", "shingles", fingerprint.alias("fingerprint"))
+    return sums.select("item_id", "n", lanes.fingerprint([F.col(name) for name in names], F.col("n")).alias("fingerprint"))
 
 
-def _windows(documents: DataFrame, items: DataFrame, lengths: list[int]) -> DataFrame:
-    """(doc_id, at, n, fingerprint, shingles) of every item-sized window that can be similar enough.
+def _windows(documents: DataFrame, items: DataFrame, lengths: list[int], lanes: Lanes, scratch: Scratch) -> DataFrame:
+    """(doc_id, n, fingerprint) of every item-sized window that can be similar enough.
 
     Similar texts share most shingles.  So windows are only formed where a
     document has shingles of the benchmark, and only if enough of theirs are.
     """
     known = F.broadcast(items.select(F.explode("shingles").alias("shingle")).distinct())
     longest = max(lengths)
-    before = longest // 8 + 1
+    before, size = longest // 8 + 1, max(LEAST_CELL, longest)
     texts = documents.select("doc_id", word_list(F.col("text")).alias("words"))
-    start = F.greatest(F.col("cell") * CELL - before, F.lit(0))
-    # Only matched shingles carry words along, the same ones for all of a cell.
+    start = F.greatest(F.col("cell") * size - before, F.lit(0))
+    matched = (
+        texts.select("doc_id", F.posexplode(F.transform(_places(F.size("words")), lambda at: _shingle(F.col("words"), at))).alias("at", "shingle"))
+        .join(known, "shingle", "left_semi").select("doc_id", F.floor(F.col("at") / size).cast("int").alias("cell")).distinct()
+        .groupBy("doc_id").agg(F.collect_list("cell").alias("cells"))
+    )
+    # Only now are words taken along, once for each cell.
     cells = (
-        texts.select("doc_id", "words", F.explode(_places(F.size("words"))).alias("at"))
-        .select("doc_id", "words", "at", _shingle(F.col("words"), F.col("at")).alias("shingle")).join(known, "shingle", "left_semi")
-        .withColumn("cell", F.floor(F.col("at") / CELL).cast("int"))
-        .select("doc_id", "cell", F.slice("words", start + 1, before + CELL + longest + SHINGLE_WORDS).alias("words"))
-        .groupBy("doc_id", "cell").agg(F.first("words").alias("words"))
+        texts.join(sized_broadcast(scratch.table(matched, "cells")), "doc_id").select("doc_id", "words", F.explode("cells").alias("cell"))
+        .groupBy("doc_id", "cell").agg(F.first(F.slice("words", start + 1, before + size + longest + SHINGLE_WORDS)).alias("words"))
     )
     along = Window.partitionBy("doc_id", "cell").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
     marked = known.select("shingle", F.lit(1).alias("hit"))
+    names = ["hits", *(f"s{k}" for k in range(lanes.columns))]
     sums = (
         cells.select("doc_id", "cell", "words", F.explode(_places(F.size("words"))).alias("at"))
         .select("doc_id", "cell", "at", _shingle(F.col("words"), F.col("at")).alias("shingle")).join(marked, "shingle", "left")
-        .select("doc_id", "cell", "at", "shingle", F.sum(F.coalesce("hit", F.lit(0))).over(along).alias("hits"),
-                *(F.sum(x).over(along).alias(f"s{k}") for k, x in enumerate(_lanes(F.col("shingle")))))
+        .select("doc_id", "cell", "at", *(F.sum(x).over(along).alias(name) for name, x in zip(names, [F.coalesce("hit", F.lit(0)), *lanes.split(F.col("shingle"))])))
     )
-    runs = sums.groupBy("doc_id", "cell").agg(F.array_sort(F.collect_list(F.struct("at", "hits", *(f"s{k}" for k in range(_COLUMNS)), "shingle"))).alias("run"))
-    fitting = F.filter(F.array(*map(F.lit, lengths)), lambda n: n <= F.size("run"))
-    spans = (
-        runs.select("*", F.explode(fitting).alias("n")).select("*", F.explode(F.sequence(F.lit(0), F.size("run") - F.col("n"))).alias("from"))
-        .withColumns({"low": F.get("run", F.col("from") - 1), "high": F.get("run", F.col("from") + F.col("n") - 1)})
-    )
-    total = lambda name: F.col(f"high.{name}") - F.coalesce(F.col(f"low.{name}"), F.lit(0))
+    runs = sums.groupBy("doc_id", "cell").agg(F.array_sort(F.collect_list(F.struct("at", *names))).alias("run"))
+    total = lambda name, at, n: F.get("run", at + n - 1)[name] - F.coalesce(F.get("run", at - 1)[name], F.lit(0))
     least = 2 * MIN_SIMILARITY / (1 + MIN_SIMILARITY)
-    return spans.where(total("hits") >= F.col("n") * least - 1e-9).select(
-        "doc_id", (start + F.col("from")).alias("at"), "n", _fingerprint([total(f"s{k}") for k in range(_COLUMNS)], F.col("n")).alias("fingerprint"),
-        F.transform(F.slice("run", F.col("from") + 1, F.col("n")), lambda x: x["shingle"]).alias("window"),
-    )
+    # Windows are picked inside the run, so that no row carries a copy of it.
+    fitting = F.filter(F.array(*map(F.lit, lengths)), lambda n: n <= F.size("run"))
+    places = lambda n: F.filter(F.sequence(F.lit(0), F.size("run") - n), lambda at: total("hits", at, n) >= n * least - 1e-9)
+    window = lambda at, n: F.struct(n.alias("n"), lanes.fingerprint([total(name, at, n) for name in names[1:]], n).alias("fingerprint"))
+    found = F.flatten(F.transform(fitting, lambda n: F.transform(places(n), lambda at: window(at, n))))
+    return runs.select("doc_id", F.explode(found).alias("window")).select("doc_id", "window.n", "window.fingerprint").distinct()
 
 
 def _variants(radius: int) -> Column:
@@ -125,13 +150,6 @@ def _variants(radius: int) -> Column:
     return F.from_json(F.lit(str(flips)), "array<long>")
 
 
-def _similarity(a: str, b: str) -> Column:
-    """Weighted Jaccard of two shingle lists: shared counts over larger counts."""
-    count = lambda name, x: F.size(F.filter(name, lambda y: y == x))
-    shared = F.aggregate(F.array_intersect(a, b), F.lit(0), lambda total, x: total + F.least(count(a, x), count(b, x)))
-    return shared / (F.size(a) + F.size(b) - shared)
-
-
 def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, min_similarity: float = MIN_SIMILARITY, radius: int = RADIUS) -> DataFrame:
     """Each document and benchmark item that it holds: doc_id, item_id, similarity and first word ``at``.
 
@@ -139,7 +157,7 @@ def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, min_simi
     empty texts match nothing, nor do items without words.  An item of fewer than
     five words is one shingle and matches only a document of just those words.
     Rows that repeat a doc_id are read as one document, and items that repeat an
-    item_id as one item.
+    item_id as one item.  Rows without a doc_id can't be named and are left out.
     """
     spark = documents.sparkSession
     scratch = Scratch(spark)
@@ -147,49 +165,50 @@ def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, min_simi
     size = items.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     passes = -(-size // SHINGLES_PER_PASS)
     parts = [items.where(F.pmod(F.xxhash64("item_id"), F.lit(passes)) == i) for i in range(passes)]
-    found = [_find(documents, part.where(F.col("n") <= _MOST), min_similarity, radius) for part in parts]
-    found += [_find_long(documents, part.where(F.col("n") > _MOST), min_similarity) for part in parts]
-    found = [x for x in found if x is not None]
+    found = []
+    for part in parts:
+        by_length = defaultdict(list)
+        for row in part.select("n").distinct().collect():
+            by_length[max(LEAST_CELL, 1 << (row["n"] - 1).bit_length())].append(row["n"])
+        for most, lengths in sorted(by_length.items()):
+            alike = part.where(F.col("n").between(min(lengths), max(lengths)))
+            found.append(_find(documents, alike, sorted(lengths), lanes_for(most), min_similarity, radius, scratch))
     if not found:
         return spark.createDataFrame([], "doc_id long, item_id long, similarity double, at int")
     return reduce(DataFrame.unionByName, found)
 
 
-def _find(documents: DataFrame, items: DataFrame, min_similarity: float, radius: int) -> DataFrame | None:
-    lengths = sorted(row["n"] for row in items.select("n").distinct().collect())
-    if not lengths:
-        return None
+def _find(
+    documents: DataFrame, items: DataFrame, lengths: list[int], lanes: Lanes, min_similarity: float, radius: int, scratch: Scratch
+) -> DataFrame:
+    """The same for items of similar length."""
     numbers = F.array(*(F.struct(F.lit(b).alias("number"), _block(F.col("fingerprint"), b).alias("value")) for b in range(_BLOCKS)))
     index = (
-        items.select("item_id", "n", F.col("fingerprint").alias("item_fingerprint"), "shingles", F.explode(numbers).alias("block"))
+        _fingerprints(items, lanes).select("item_id", "n", F.col("fingerprint").alias("item_fingerprint"), F.explode(numbers).alias("block"))
         .select("*", F.explode(_variants(radius)).alias("flip"))
         .select("item_id", "n", "item_fingerprint", F.col("block.number").alias("number"), F.col("block.value").bitwiseXOR(F.col("flip")).alias("value"))
     )
-    windows = _windows(documents, items, lengths)
     near = (
-        windows.select("*", F.explode(numbers).alias("block")).select("*", "block.number", "block.value").drop("block")
+        _windows(documents, items, lengths, lanes, scratch).select("*", F.explode(numbers).alias("block")).select("*", "block.number", "block.value").drop("block")
         .join(index, ["n", "number", "value"])
         .where(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint"))) <= radius)
     )
-    compared = near.join(items.select("item_id", "shingles"), "item_id").select("doc_id", "item_id", "at", _similarity("window", "shingles").alias("similarity"))
-    return _best(compared, min_similarity)
+    return _compare(documents, items, scratch.table(near.select("doc_id", "item_id").distinct(), "candidates"), min_similarity)
 
 
-def _find_long(documents: DataFrame, items: DataFrame, min_similarity: float) -> DataFrame | None:
-    """The same for items without a fingerprint, from the shingles that a document shares with them.
+def _compare(documents: DataFrame, items: DataFrame, candidates: DataFrame, min_similarity: float) -> DataFrame:
+    """The best window of each candidate document and item, by weighted Jaccard similarity of their shingles.
 
     A shared shingle counts in the windows that hold it and hold fewer earlier
     copies of it than the item has.  These windows follow each other, so the
     shared count of every window is a running sum of their beginnings and ends.
     """
-    if items.isEmpty():
-        return None
     counted = items.select("item_id", "n", F.explode("shingles").alias("shingle")).groupBy("item_id", "n", "shingle").agg(F.count("*").cast("int").alias("copies"))
-    texts = documents.select("doc_id", word_list(F.col("text")).alias("words")).where(F.size("words") > _MOST)
+    texts = documents.select("doc_id", word_list(F.col("text")).alias("words")).join(candidates.select("doc_id").distinct(), "doc_id", "left_semi")
     shingles = F.transform(_places(F.size("words")), lambda at: _shingle(F.col("words"), at))
     shared = (
         texts.select("doc_id", F.size(_places(F.size("words"))).alias("places"), F.posexplode(shingles).alias("at", "shingle"))
-        .join(F.broadcast(counted), "shingle").where(F.col("places") >= F.col("n"))
+        .join(F.broadcast(counted), "shingle").where(F.col("places") >= F.col("n")).join(candidates, ["doc_id", "item_id"], "left_semi")
         .groupBy("doc_id", "item_id", "n", "shingle", "copies").agg(F.array_sort(F.collect_set("at")).alias("found"), F.max("places").alias("places"))
     )
     since = lambda at, i: F.greatest(F.coalesce(F.get("found", i - F.col("copies")) + 1, F.lit(0)), at - F.col("n") + 1).cast("int")
@@ -211,8 +230,12 @@ def _best(compared: DataFrame, min_similarity: float) -> DataFrame:
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents without any benchmark passage, all columns unchanged; rows without a doc_id stay."""
-    return documents.join(find_benchmark_passages(documents, benchmark).select("doc_id").distinct(), "doc_id", "left_anti")
+    """The documents without any benchmark passage, all columns unchanged; repeated rows and those without a doc_id too."""
+    key = F.xxhash64(F.coalesce("text", F.lit("")))
+    found = find_benchmark_passages(documents.select(key.alias("doc_id"), "text"), benchmark)
+    name = "hash of text"
+    leaking = found.select(F.col("doc_id").alias(name)).distinct()
+    return documents.withColumn(name, key).join(leaking, name, "left_anti").select(*documents.columns)
 
 
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:

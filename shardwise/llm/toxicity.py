@@ -82,8 +82,8 @@ class ToxicityModel:
     bias: float = 0.0
 
     def passages(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """The highest passage mean of each text; 0 for a text without words."""
-        out = np.zeros(len(offsets) - 1)
+        """The highest passage mean of each text; NaN for a text without words."""
+        out = np.full(len(offsets) - 1, np.nan)
         if not len(data):
             return out
         words = Words.of_many(_LOWER[data], offsets, _TABLE)
@@ -103,7 +103,8 @@ class ToxicityModel:
         return out
 
     def score(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip(self.scale * self.passages(data, offsets) + self.bias, -30, 30)))
+        """How likely each text is toxic; 0 for a text without words."""
+        return np.nan_to_num(1 / (1 + np.exp(-np.clip(self.scale * self.passages(data, offsets) + self.bias, -30, 30))))
 
 
 @dataclass
@@ -288,7 +289,7 @@ def fit_toxicity(
     toxic.  The calibration reads whole texts, as scoring does, and weights the
     classes by their shares of all labels, so that scores don't depend on how
     many were drawn.  Rows without a label or doc_id are not used, and a label that is
-    repeated counts once.  Without labels of both classes every text gets the same score.
+    repeated counts once.  Without labels of both classes every text with words gets the same score.
     """
     known = labels.where("toxic in (0, 1)").select("doc_id", F.col("toxic").cast("long").alias("toxic")).where("doc_id is not null").dropDuplicates(["doc_id"])
     drawn = [known.where(F.col("toxic") == c).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows_per_class) for c in (0, 1)]
@@ -304,12 +305,13 @@ def fit_toxicity(
     total = {row["toxic"]: row["count"] for row in known.groupBy("toxic").count().collect()}
     weight = np.array([total[c] / found[c] for c in (0, 1)]) * sum(found.values()) / sum(total.values())
     means, toxic = _highest_means(texts, model)
+    means, toxic = means[~np.isnan(means)], toxic[~np.isnan(means)]
     model.scale, model.bias = _calibrate(means, toxic, weight[toxic])
     return model
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
-    """doc_id and score (0 to 1) of every row's whole text; null and wordless texts get the score of an empty passage."""
+    """doc_id and score (0 to 1) of every row's whole text; null and wordless texts score 0."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -22,6 +22,7 @@ from shardwise.llm import (
     toxicity,
     url_rules,
 )
+from shardwise.llm.storage import Scratch
 
 SCHEMA = "doc_id long, text string, label string, run long, part int, n long"
 PASSAGE = " ".join(f"word{i}" for i in range(40))
@@ -192,7 +193,22 @@ def test_mined_url_rules_of_many_tokens(spark):
     # Only all four tokens together tell the verdict.
     rows = [(["a", "b", "c", "d"], "block")] * 9 + [([x for x in "abcd" if x != gone], "allow") for gone in "abcd"] * 9
     examples = spark.createDataFrame(rows, "tokens array<string>, verdict string")
-    assert [r["tokens"] for r in url_rules.mine_rules(examples).where("verdict = 'block'").collect()] == [["a", "b", "c", "d"]]
+    blocking = url_rules.mine_rules(examples, Scratch(spark)).where("verdict = 'block'").collect()
+    assert sorted(r["token"] for r in blocking) == ["a", "b", "c", "d"] and {r["needs"] for r in blocking} == {4}
+
+
+def test_url_tokens_that_come_together_are_one(spark):
+    fixed = "/".join(f"part{c}" for c in "abcdefghijklmnopqrstuvwxyz")
+    rows = [(i, f"http://a.com/{'de' if i % 2 else 'fr'}/{fixed}/{i}") for i in range(200)] + [(200, f"http://x.net/de/{fixed}")]
+    found = url_rules.judge_urls(spark.createDataFrame(rows, "page_id long, url string"))
+    assert {r["page_id"]: r["verdict"] for r in found.collect()} == {i: "block" if i % 2 else "allow" for i in range(200)} | {200: "block"}
+
+
+def test_url_verdicts_of_repeated_and_empty_tables(spark):
+    pages = spark.createDataFrame([(1, "http://x.org/a", "h", 1), (1, "http://x.org/a", "h", 1), (None, None, None, None)],
+                                  "page_id long, url string, host string, id int")
+    assert sorted(map(tuple, url_rules.judge_urls(pages).collect()), key=str) == [(1, "x.org", "/a", "org/", "allow"), (None, "", "", None, "allow")]
+    assert url_rules.judge_urls(pages.where("false")).count() == 0
 
 
 def test_listed_url_rules(spark):
