@@ -78,6 +78,44 @@ def rows_of_loads(rows: DataFrame, chosen: DataFrame) -> DataFrame:
     )
 
 
+def load_sequence(batches: DataFrame) -> DataFrame:
+    """The loads of each shard file that were ever current, numbered, with the time the next one replaced them.
+
+    Of loads with the same ``loaded_at`` only the greatest batch_id counts.
+    Returns ``shard_file, batch_id, loaded_at, replaced_at, load_no``.
+    """
+    arrival = Window.partitionBy("shard_file").orderBy("loaded_at")
+    return batches.groupBy("shard_file", "loaded_at").agg(F.max("batch_id").alias("batch_id")).select(
+        "shard_file", "batch_id", "loaded_at",
+        F.lead("loaded_at").over(arrival).alias("replaced_at"),
+        F.row_number().over(arrival).alias("load_no"),
+    )
+
+
+def line_versions(rows: DataFrame, batches: DataFrame) -> DataFrame:
+    """One row per version of each line of a shard file, with the time it was current.
+
+    A version lasts over consecutive loads that hold the line with the same row_id, node_id and cells,
+    NULL equal to NULL.  It ends where a load changes the line or lacks it.
+    """
+    sequence = load_sequence(batches)
+    content = ["row_id", "node_id", *ATTRIBUTE_CELLS]
+    landed = rows_of_loads(rows, sequence).join(sized_broadcast(sequence.drop("shard_file")), "batch_id")
+    line = ["shard_file", "line_no"]
+    order = Window.partitionBy(*line).orderBy("load_no")
+    held = F.struct((F.col("load_no") - 1).alias("load_no"), *content)
+    before = F.lag(F.struct("load_no", *content)).over(order)
+    marked = landed.withColumn("opens", (~held.eqNullSafe(before)).cast("int"))
+    versions = marked.withColumn("version", F.sum("opens").over(order)).groupBy(*line, "version").agg(
+        F.min_by(F.struct("loaded_at", "batch_id", *content), "load_no").alias("first"),
+        F.max(F.struct("load_no", "replaced_at")).alias("last"),
+    )
+    return versions.select(
+        *line, F.col("first.loaded_at").alias("valid_from"), F.col("last.replaced_at").alias("valid_to"),
+        "first.batch_id", *[f"first.{c}" for c in content],
+    )
+
+
 def _normalized(name):
     return F.replace(name, F.lit("_"), F.lit("."))
 

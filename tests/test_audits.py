@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 import pytest
+from pyspark.sql import functions as F
 
+from shardwise.columns import ATTRIBUTE_CELLS
+from shardwise.operators import loads
 from shardwise.plans import audits
 from shardwise.session import table_path
 from tests.oracle import assert_same
@@ -11,6 +16,7 @@ from tests.oracle import assert_same
 CASES = [
     ("latest_record_per_person", audits.LATEST_RECORD_PER_PERSON_SQL),
     ("reload_cell_changes", audits.RELOAD_CELL_CHANGES_SQL),
+    ("census_row_history", audits.CENSUS_ROW_HISTORY_SQL),
 ]
 
 
@@ -30,3 +36,23 @@ def test_schema_report(spark, small_dir):
     for table in ("unified", "features"):
         places = sorted(r["column_position"] for r in report if r["table_name"] == table)
         assert places == list(range(1, len(places) + 1))
+
+
+def test_line_versions_follow_changes_gaps_and_unchanged_reloads(spark):
+    # Loads 1 to 5 of one file, one a day; load 6 shares its time with load 5, which it replaces.
+    days = {1: 1, 2: 2, 3: 3, 4: 4, 5: 5, 6: 5}
+    ages = {
+        1: {1: "30", 2: "30", 3: "31", 4: "31", 6: "31"},  # corrected once
+        2: {1: None, 2: None, 4: None, 6: None},  # gone in load 3, back in load 4
+        3: {5: "40"},  # only in the load that never counted
+    }
+    batches = spark.createDataFrame(
+        [(b, "file", datetime(2026, 1, d)) for b, d in days.items()], "batch_id long, shard_file string, loaded_at timestamp"
+    )
+    lines = [(7, "node", b, line, age) for line, held in ages.items() for b, age in held.items()]
+    rows = spark.createDataFrame(lines * 2, "row_id long, node_id string, batch_id long, line_no int, age string")
+    rows = rows.withColumns({c: F.lit(None).cast("string") for c in ATTRIBUTE_CELLS if c != "age"})
+    got = loads.line_versions(rows, batches).orderBy("line_no", "valid_from").collect()
+    assert [(r["line_no"], r["valid_from"].day, r["valid_to"] and r["valid_to"].day, r["batch_id"], r["age"]) for r in got] == [
+        (1, 1, 3, 1, "30"), (1, 3, None, 3, "31"), (2, 1, 3, 1, None), (2, 4, None, 4, None),
+    ]
