@@ -137,6 +137,22 @@ def shuffled_index(
     )
 
 
+def scramble_each(df: DataFrame, key: Sequence[str], columns: Sequence[str], seed: int = 42) -> DataFrame:
+    """Repeat the rows once as they are and once per column with that column's values dealt out anew.
+
+    ``scrambled`` names the column, and is empty for the unchanged rows.  Every value, NULL included, stays
+    as frequent as it was.  Two seeded orders of the rows say who gives to whom, whatever the partitioning.
+    """
+    takers = shuffled_index(df, key, seed, out="__place", salt="take")
+    givers = shuffled_index(df.select(*key, *[c for c in columns if c not in key]), key, seed, out="__place", salt="give")
+    pairs = takers.join(givers.select("__place", F.struct(*columns).alias("__given")), "__place")
+    dealt = [
+        F.struct(F.lit(name).alias("scrambled"), *[F.col(f"__given.{c}" if c == name else c).alias(c) for c in columns])
+        for name in ["", *columns]
+    ]
+    return pairs.select(*[c for c in df.columns if c not in columns], F.inline(F.array(*dealt)))
+
+
 @dataclass(frozen=True)
 class CutPoint:
     """Where a cut falls in hash order: before the row ``copies`` places into those with this hash."""

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import StandardScaler
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shardwise.operators import evaluation, features, modeling, ordering
@@ -321,6 +321,30 @@ def calibration_by_score_decile(spark: SparkSession, tables_dir: str) -> DataFra
     return evaluation.calibration_bins(_holdout_scored(spark, tables_dir), num_bins=10)
 
 
+def input_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the baseline model's holdout ROC area falls when one input's values are dealt out anew.
+
+    All inputs are scored and evaluated together, in one pass over the test rows.
+    """
+    split = holdout(feature_rows(spark, tables_dir))
+    model = holdout_model(split)
+    inputs = [*CENSUS.numeric, *CENSUS.categorical]
+    test = split.where(~F.col("is_train")).select(*KEY, CENSUS.label, *inputs)
+    variants = ordering.scramble_each(test, KEY, inputs)
+    scored = modeling.scored_for_evaluation(model, variants, keep=["scrambled"])
+    counts = evaluation.score_counts(scored, by=["scrambled"]).checkpoint(eager=True)
+    areas = evaluation.curve_areas_from_counts(counts, "score", by=["scrambled"])
+    sizes = counts.groupBy("scrambled").agg(F.sum(F.col("pos") + F.col("neg")).alias("n_rows"))
+    # From here on there is one row per input.
+    whole = F.max(F.when(F.col("scrambled") == "", F.col("auc_roc"))).over(Window.partitionBy())
+    report = areas.join(sizes, "scrambled").select(
+        F.col("scrambled").alias("column_name"), "n_rows", whole.alias("auc_roc"), F.col("auc_roc").alias("auc_scrambled"),
+        (whole - F.col("auc_roc")).alias("auc_drop"),
+    ).where("column_name <> ''")
+    rank = F.row_number().over(Window.orderBy(F.desc("auc_drop"), "column_name"))
+    return report.withColumn("importance_rank", rank)
+
+
 def coefficient_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every coefficient of the baseline holdout model, named by the numeric column or category it weighs."""
     split = holdout(feature_rows(spark, tables_dir))

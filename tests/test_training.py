@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from shardwise.operators import evaluation, features
+from shardwise.operators import evaluation, features, ordering
 from shardwise.operators.features import CENSUS
 from shardwise.plans import shards, training
 
@@ -172,6 +173,33 @@ def test_request_scores_by_every_model(spark, small_dir):
     assert {(r["request_id"], r["submitted_at"]): r["all_rows_prediction"] for r in rows} == direct
 
 
+def test_scrambling_moves_one_column_and_keeps_its_values(spark):
+    rows = [(i, i % 5 or None, f"v{i}", "same") for i in range(200)]
+    df = spark.createDataFrame(rows + rows[:3], "k int, a int, b string, c string")
+    found = [tuple(r) for r in ordering.scramble_each(df, ["k"], ["a", "b", "c"]).select("scrambled", *df.columns).collect()]
+    again = ordering.scramble_each(df.repartition(7), ["k"], ["a", "b", "c"]).select("scrambled", *df.columns).collect()
+    assert Counter(found) == Counter(map(tuple, again))
+    whole = Counter(rows + rows[:3])
+    for place, name in enumerate(["", "a", "b", "c"]):
+        mine = [r[1:] for r in found if r[0] == name]
+        for i in range(4):
+            assert Counter(r[i] for r in mine) == Counter(r[i] for r in whole.elements())
+        assert (Counter(mine) == whole) == (name in ("", "c"))
+        others = [i for i in range(4) if i != place]
+        assert Counter(tuple(r[i] for i in others) for r in mine) == Counter(tuple(r[i] for i in others) for r in whole.elements())
+
+
+def test_input_importance_ranks_the_inputs_by_their_drop(spark, mid_dir):
+    report = sorted(training.input_importance(spark, mid_dir).collect(), key=lambda r: r["importance_rank"])
+    assert {r["column_name"] for r in report} == {*CENSUS.numeric, *CENSUS.categorical}
+    assert [r["importance_rank"] for r in report] == list(range(1, 13))
+    assert [r["auc_drop"] for r in report] == sorted((r["auc_drop"] for r in report), reverse=True)
+    assert {r["column_name"] for r in report[:2]} == {"marital_status", "education_num"}
+    run = training.train_and_evaluate(spark, mid_dir).first()
+    assert {r["n_rows"] for r in report} == {run["tp"] + run["fp"] + run["tn"] + run["fn"]}
+    assert all(r["auc_roc"] == pytest.approx(run["auc_roc"], abs=1e-9) for r in report)
+
+
 def test_every_written_feature_shard_gets_its_own_model(spark, small_dir):
     runs = {r["node_id"]: r for r in training.train_per_feature_shard(spark, small_dir).collect()}
     sizes = {name: shards.written_feature_shard(spark, small_dir, name).count() for name in shards.SHARD_NAMES}
