@@ -28,6 +28,8 @@ FREQUENT_MOST = 50_000
 SAMPLE_SHARE = 0.01
 # Packed strings hold each word about three times, so they are spread over more partitions than other shuffles.
 PARTS_PER_PARTITION = 2
+# Packed strings that a task gathers before it compares them and lets repeated ones go.
+HELD_BYTES = 64 << 20
 
 _TABLE = word_bytes(WHITESPACE)
 _TOP = np.uint64(1 << 63)
@@ -129,37 +131,57 @@ def _collapse(data: np.ndarray, spans: np.ndarray, hashes: np.ndarray, doc: np.n
     return gone
 
 
-def _mark(window: int):
-    """Find the windows of one partition whose words also start earlier, as runs of covered words."""
+def _mark(window: int, held_bytes: int):
+    """Find the windows of one partition whose words also start earlier, as runs of covered words.
+
+    Once the strings held fill ``held_bytes`` they are compared, and those that hold no first window are let
+    go.  Copies of a passage thus never pile up in one task, however many slices of the corpus hold it.
+    """
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         expand = zstandard.ZstdDecompressor()
-        places, texts = [], []
+        places, texts, size, limit = [], [], 0, held_bytes
         for batch in batches:
-            places += [np.frombuffer(expand.decompress(x.as_py()), np.int64).reshape(4, -1) for x in batch.column("places")]
-            texts += [expand.decompress(x.as_py()) for x in batch.column("texts")]
-        if not places:
-            return
-        doc, at, count, size = np.concatenate(places, axis=1)
-        raw = b"".join(texts)
-        del places, texts
-        known = size == 0
-        yield _covered(doc[known], at[known], at[known] + count[known] + window - 1)
-        doc, at, size = doc[~known], at[~known], size[~known]
-        found = _windows(np.frombuffer(raw, np.uint8), np.append(0, np.cumsum(size)), window)
-        place = at[found.owner] + found.place
-        order = np.lexsort((place, doc[found.owner], found.hashes))
-        head = np.append(True, found.hashes[order][1:] != found.hashes[order][:-1])[: len(order)]
-        leader = np.empty(len(order), np.int64)
-        leader[order] = order[np.maximum.accumulate(np.where(head, np.arange(len(order)), 0))]
-        repeated = leader != np.arange(len(order))
-        _drop_false_matches(repeated, leader, order, found, raw)
-        hit = np.flatnonzero(repeated)
-        yield _covered(doc[found.owner[hit]], place[hit], place[hit] + window)
+            for place, text in zip(batch.column("places"), batch.column("texts")):
+                places.append(np.frombuffer(expand.decompress(place.as_py()), np.int64).reshape(4, -1))
+                texts.append(expand.decompress(text.as_py()))
+                size += len(texts[-1])
+                if size >= limit:
+                    covered, places, texts = _compare(places, texts, window)
+                    yield from covered
+                    size = len(texts[0])
+                    limit = max(held_bytes, 2 * size)
+        if places:
+            yield from _compare(places, texts, window)[0]
 
     return mark
 
 
+def _compare(places: list[np.ndarray], texts: list[bytes], window: int) -> tuple[list[pa.RecordBatch], list[np.ndarray], list[bytes]]:
+    """Covered words of some packed strings, and the strings with a window that none of them holds earlier."""
+    table, raw = np.concatenate(places, axis=1), b"".join(texts)
+    places.clear()
+    texts.clear()
+    doc, at, count, _ = known = table[:, table[3] == 0]
+    covered = [_covered(doc, at, at + count + window - 1)] if known.size else []
+    table = table[:, table[3] > 0]
+    doc, at, _, size = table
+    offsets = np.append(0, np.cumsum(size))
+    found = _windows(np.frombuffer(raw, np.uint8), offsets, window)
+    place = at[found.owner] + found.place
+    order = np.lexsort((place, doc[found.owner], found.hashes))
+    head = np.append(True, found.hashes[order][1:] != found.hashes[order][:-1])[: len(order)]
+    leader = np.empty(len(order), np.int64)
+    leader[order] = order[np.maximum.accumulate(np.where(head, np.arange(len(order)), 0))]
+    repeated = leader != np.arange(len(order))
+    _drop_false_matches(repeated, leader, order, found, raw)
+    hit = np.flatnonzero(repeated)
+    covered.append(_covered(doc[found.owner[hit]], place[hit], place[hit] + window))
+    first = np.unique(found.owner[~repeated])
+    kept = b"".join([raw[s:e] for s, e in zip(offsets[first].tolist(), offsets[first + 1].tolist())])
+    return covered, [table[:, first]], [kept]
+
+
 @dataclass
 class Windows:
     """Every window of some packed strings: hash, string, place in it, and byte span."""
@@ -258,7 +280,7 @@ def remove_repeated_passages(documents: DataFrame, window: int = WINDOW_WORDS, m
     keyed = texts.select(F.col("key").alias("doc_id"), "text")
     partitions = PARTS_PER_PARTITION * shuffle_partitions(spark)
     packed = keyed.mapInArrow(_pack(partitions, window, minimiser_words, frequent_runs(keyed, minimiser_words)), _PACKED)
-    covered = packed.repartitionById(partitions, F.col("part")).mapInArrow(_mark(window), "doc_id long, start long, end long")
+    covered = packed.repartitionById(partitions, F.col("part")).mapInArrow(_mark(window, HELD_BYTES), "doc_id long, start long, end long")
     cuts = covered.groupBy(F.col("doc_id").alias("key")).agg(F.collect_list(F.struct("start", "end")).alias("cuts"))
     return (
         texts.join(cuts, "key", "left").select("doc_id", "text", "cuts")

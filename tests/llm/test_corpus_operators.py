@@ -81,6 +81,17 @@ def test_repeated_passages(docs, empty, odd):
     assert substring_dedup.remove_repeated_passages(odd).count() == 4
 
 
+def test_common_passage_is_let_go_as_its_copies_come_in(spark, monkeypatch):
+    # The same passage in every document, between words of its own; many partitions give many packed slices.
+    texts = [" ".join([f"a{i}"] * (i % 7) + [PASSAGE] + [f"b{i}"] * (i % 5)) for i in range(120)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(24)
+    for held_bytes in (1, 2000, substring_dedup.HELD_BYTES):
+        monkeypatch.setattr(substring_dedup, "HELD_BYTES", held_bytes)
+        found = {r["doc_id"]: r["kept_text"] for r in substring_dedup.remove_repeated_passages(docs).collect()}
+        assert found.pop(0) == texts[0]
+        assert found == {i: " ".join(texts[i].replace(PASSAGE, "").split()) for i in found}
+
+
 def test_near_copies(docs, empty, odd):
     prints = [simhash_dedup.fingerprint((text or "").encode()) for text in TEXTS]
     group = list(range(len(TEXTS)))
