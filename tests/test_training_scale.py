@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
-from shardwise.operators import modeling
+from shardwise.operators import evaluation, modeling
+from shardwise.plans import training
 
 
 def _people(spark, n):
@@ -40,3 +42,16 @@ def test_candidates_of_the_same_model_share_one_fit(spark, monkeypatch):
     assert len(fitted) == 6  # two models in each of three folds
     assert scores[1] == scores[2] > 0.7
     assert scores[3] == 0.5  # the penalty removes every coefficient
+
+
+def test_all_runs_are_evaluated_in_one_pass(spark, scratch_dir, monkeypatch):
+    calls = []
+    report = evaluation.evaluation_report
+    monkeypatch.setattr(evaluation, "evaluation_report", lambda *a, **k: calls.append(1) or report(*a, **k))
+    monkeypatch.setattr(training, "feature_rows", lambda *_: _people(spark, 600))
+    runs = {r["node_id"]: r for r in training.train_per_node(spark, scratch_dir).collect()}
+    assert len(calls) == 1
+    assert {run: r["n_train"] + r["n_test"] for run, r in runs.items()} == {"small": 150, "large": 450, training.ALL_ROWS_RUN: 600}
+    for run in runs.values():
+        assert 0.7 < run["auc_roc"] <= 1.0
+        assert run["recall_weighted"] == pytest.approx(run["accuracy"])
