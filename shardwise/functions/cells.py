@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 # A decimal number with optional sign, fraction and exponent, as a regular expression.
 NUMBER_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 
+# The same number as the only group, with white space around it and nothing else in the cell.
+NUMBER_CELL_PATTERN = r"^\s*([+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?)\s*\z"
+
 # Leading and trailing white space, as a regular expression.
 EDGE_SPACE_PATTERN = r"^\s+|\s+$"
 
@@ -50,8 +53,8 @@ def parse_int(c: str | Column) -> Column:
     text that is not a decimal number, and values outside the INT range, give
     NULL.
     """
-    s = strip_space(c)
-    return F.when(s.rlike(NUMBER_PATTERN), s.try_cast("double").try_cast("int"))
+    # One match per cell: text that is no number gives the empty string, which casts to NULL.
+    return F.regexp_extract(_col(c), NUMBER_CELL_PATTERN, 1).try_cast("double").try_cast("int")
 
 
 def is_missing(c: str | Column) -> Column:

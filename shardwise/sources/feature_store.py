@@ -1,9 +1,10 @@
 """The written feature table, partitioned by collection node.
 
 Partitioning by ``node_id`` lets a per-node reader touch only its node's
-files (partition pruning).  The write does not shuffle: each task writes the
-node values it holds, so a node holding a large share of rows is written by
-many tasks, not one.
+files (partition pruning).  Rows are dealt out by node before the write, in
+tasks of about equal size: a small task writes several nodes, and a node with
+a large share of the rows is written by many tasks.  What one task sorts and
+holds therefore doesn't grow with the table.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ class UnknownNodeError(LookupError):
 
 def write_feature_table(features: DataFrame, path: str) -> None:
     """Write feature rows (with ``node_id``) as Parquet partitioned by node, replacing the table."""
-    features.write.mode("overwrite").partitionBy("node_id").parquet(path)
+    features.hint("rebalance", "node_id").write.mode("overwrite").partitionBy("node_id").parquet(path)
 
 
 def read_feature_table(

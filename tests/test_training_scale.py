@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
 from shardwise.operators import evaluation, modeling
 from shardwise.plans import training
+from shardwise.sources.feature_store import read_feature_table, write_feature_table
 
 
 def _people(spark, n):
@@ -23,6 +26,17 @@ def _people(spark, n):
     )
 
 
+def test_feature_rows_are_gathered_by_node_before_the_write(spark, scratch_dir):
+    rows = _people(spark, 400).repartition(8)
+    path = os.path.join(scratch_dir, "features")
+    write_feature_table(rows, path)
+    for node in ("small", "large"):
+        files = [f for f in os.listdir(os.path.join(path, f"node_id={node}")) if f.endswith(".parquet")]
+        assert len(files) == 1
+    back = read_feature_table(spark, path, schema=rows.schema).select(*rows.columns)
+    assert sorted(back.collect()) == sorted(rows.collect())
+
+
 def test_a_task_of_a_fit_holds_few_rows_whatever_the_table(spark, monkeypatch):
     monkeypatch.setattr(modeling, "ROWS_PER_TASK", 50)
     rows = _people(spark, 1000)
