@@ -9,10 +9,13 @@ holds therefore doesn't grow with the table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shardwise.session import checkpoint_root
 from shardwise.sources.tables import read_parquet
 
 
@@ -20,9 +23,30 @@ class UnknownNodeError(LookupError):
     """A requested collection node has no rows."""
 
 
+# Rows that one task of the write sorts and holds.
+ROWS_PER_TASK = 200_000
+
+
+def dealt_by(rows: DataFrame, column: str) -> DataFrame:
+    """The rows in tasks of about ``ROWS_PER_TASK``, one value of ``column`` after another; a frequent value fills several.
+
+    The rows of each value are counted first, and a row's hash says where among those with its value it goes.
+    """
+    checkpoint_root(rows.sparkSession)
+    counts = rows.groupBy(F.col(column).alias("__value")).agg(F.count(F.lit(1)).alias("__rows")).checkpoint(eager=True)
+    tasks = math.ceil((counts.agg(F.sum("__rows")).first()[0] or 0) / ROWS_PER_TASK)
+    if tasks <= 1:
+        return rows.repartition(1)
+    # One row per value.
+    before = F.sum("__rows").over(Window.orderBy("__value")) - F.col("__rows")
+    placed = rows.join(F.broadcast(counts.withColumn("__before", before)), F.col(column).eqNullSafe(F.col("__value")))
+    place = F.col("__before") + F.pmod(F.xxhash64(*rows.columns), F.col("__rows"))
+    return placed.repartitionById(tasks, F.floor(place / ROWS_PER_TASK).cast("int")).select(*rows.columns)
+
+
 def write_feature_table(features: DataFrame, path: str) -> None:
     """Write feature rows (with ``node_id``) as Parquet partitioned by node, replacing the table."""
-    features.hint("rebalance", "node_id").write.mode("overwrite").partitionBy("node_id").parquet(path)
+    dealt_by(features, "node_id").write.mode("overwrite").partitionBy("node_id").parquet(path)
 
 
 def read_feature_table(

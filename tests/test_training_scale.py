@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shardwise.operators import evaluation, modeling
 from shardwise.plans import training
+from shardwise.sources import feature_store
 from shardwise.sources.feature_store import read_feature_table, write_feature_table
 
 
@@ -69,3 +70,16 @@ def test_all_runs_are_evaluated_in_one_pass(spark, scratch_dir, monkeypatch):
     for run in runs.values():
         assert 0.7 < run["auc_roc"] <= 1.0
         assert run["recall_weighted"] == pytest.approx(run["accuracy"])
+
+
+def test_a_large_node_is_written_by_many_tasks(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(feature_store, "ROWS_PER_TASK", 100)
+    # One input task, as a table in a single file has.
+    rows = _people(spark, 2000)
+    sizes = [r["count"] for r in feature_store.dealt_by(rows, "node_id").groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 2000 and max(sizes) <= 150
+    path = os.path.join(scratch_dir, "features")
+    write_feature_table(rows, path)
+    assert len([f for f in os.listdir(os.path.join(path, "node_id=large")) if f.endswith(".parquet")]) >= 15
+    back = read_feature_table(spark, path, schema=rows.schema).select(*rows.columns)
+    assert sorted(back.collect()) == sorted(rows.collect())
