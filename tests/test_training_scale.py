@@ -83,3 +83,13 @@ def test_a_large_node_is_written_by_many_tasks(spark, scratch_dir, monkeypatch):
     assert len([f for f in os.listdir(os.path.join(path, "node_id=large")) if f.endswith(".parquet")]) >= 15
     back = read_feature_table(spark, path, schema=rows.schema).select(*rows.columns)
     assert sorted(back.collect()) == sorted(rows.collect())
+
+
+def test_the_whole_table_model_is_fitted_once_for_the_comparison_by_node(spark, scratch_dir, monkeypatch):
+    fitted = []
+    fit = training.holdout_model
+    monkeypatch.setattr(training, "holdout_model", lambda split: fitted.append(1) or fit(split))
+    monkeypatch.setattr(training, "feature_rows", lambda *_: _people(spark, 600))
+    report = {r["node_id"]: r for r in training.global_model_metrics_by_node(spark, scratch_dir).collect()}
+    assert set(report) == {"small", "large"}
+    assert len(fitted) == 3  # one for each node and one for the whole table
