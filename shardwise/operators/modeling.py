@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from shardwise.operators.evaluation import curve_areas
 from shardwise.operators.features import CENSUS, FeatureSpec, encoding_stages
+from shardwise.session import direct_shuffle_tasks
 
 
 @dataclass(frozen=True)
@@ -40,7 +41,7 @@ class Penalty:
         return self if self.reg_param else replace(self, elastic_net_param=0.0)
 
 
-# Training rows in one task of a fit, so that a task's time and memory don't grow with the table.
+# Training rows in one task of a fit, unless that asks for more tasks than rows are dealt out to directly.
 ROWS_PER_TASK = 200_000
 
 BASELINE = Penalty()
@@ -72,7 +73,7 @@ def dealt_evenly(train: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     Written feature rows are so small that a single file split holds millions of them.
     """
-    tasks = max(1, math.ceil(train.count() / ROWS_PER_TASK))
+    tasks = min(max(1, math.ceil(train.count() / ROWS_PER_TASK)), direct_shuffle_tasks(train.sparkSession))
     placed = train.select(*columns, F.xxhash64(*train.columns).alias("__place"))
     return placed.repartition(tasks, "__place").drop("__place")
 

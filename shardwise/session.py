@@ -98,3 +98,11 @@ def sized_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> Da
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+def direct_shuffle_tasks(spark: SparkSession) -> int:
+    """The most tasks among which a shuffle deals rows out straight to files.
+
+    Among more tasks, each task that deals out first gathers all of its rows in memory.
+    """
+    return max(1, int(spark.sparkContext.getConf().get("spark.shuffle.sort.bypassMergeThreshold", "200")))

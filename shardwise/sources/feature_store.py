@@ -4,7 +4,7 @@ Partitioning by ``node_id`` lets a per-node reader touch only its node's
 files (partition pruning).  Rows are dealt out by node before the write, in
 tasks of about equal size: a small task writes several nodes, and a node with
 a large share of the rows is written by many tasks.  What one task sorts and
-holds therefore doesn't grow with the table.
+holds is therefore a small part of the table, whatever the nodes' shares.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shardwise.session import checkpoint_root
+from shardwise.session import checkpoint_root, direct_shuffle_tasks
 from shardwise.sources.tables import read_parquet
 
 
@@ -23,7 +23,7 @@ class UnknownNodeError(LookupError):
     """A requested collection node has no rows."""
 
 
-# Rows that one task of the write sorts and holds.
+# Rows that one task of the write sorts and holds, unless that asks for more tasks than rows are dealt out to directly.
 ROWS_PER_TASK = 200_000
 
 
@@ -34,14 +34,16 @@ def dealt_by(rows: DataFrame, column: str) -> DataFrame:
     """
     checkpoint_root(rows.sparkSession)
     counts = rows.groupBy(F.col(column).alias("__value")).agg(F.count(F.lit(1)).alias("__rows")).checkpoint(eager=True)
-    tasks = math.ceil((counts.agg(F.sum("__rows")).first()[0] or 0) / ROWS_PER_TASK)
+    total = counts.agg(F.sum("__rows")).first()[0] or 0
+    size = max(ROWS_PER_TASK, math.ceil(total / direct_shuffle_tasks(rows.sparkSession)))
+    tasks = math.ceil(total / size)
     if tasks <= 1:
         return rows.repartition(1)
     # One row per value.
     before = F.sum("__rows").over(Window.orderBy("__value")) - F.col("__rows")
     placed = rows.join(F.broadcast(counts.withColumn("__before", before)), F.col(column).eqNullSafe(F.col("__value")))
     place = F.col("__before") + F.pmod(F.xxhash64(*rows.columns), F.col("__rows"))
-    return placed.repartitionById(tasks, F.floor(place / ROWS_PER_TASK).cast("int")).select(*rows.columns)
+    return placed.repartitionById(tasks, F.floor(place / size).cast("int")).select(*rows.columns)
 
 
 def write_feature_table(features: DataFrame, path: str) -> None:

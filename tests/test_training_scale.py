@@ -93,3 +93,13 @@ def test_the_whole_table_model_is_fitted_once_for_the_comparison_by_node(spark,
     report = {r["node_id"]: r for r in training.global_model_metrics_by_node(spark, scratch_dir).collect()}
     assert set(report) == {"small", "large"}
     assert len(fitted) == 3  # one for each node and one for the whole table
+
+
+def test_rows_are_dealt_out_without_gathering_them_in_memory(spark, monkeypatch):
+    monkeypatch.setattr(feature_store, "ROWS_PER_TASK", 5)
+    monkeypatch.setattr(modeling, "ROWS_PER_TASK", 5)
+    rows = _people(spark, 2000)
+    for dealt in (feature_store.dealt_by(rows, "node_id"), modeling.dealt_evenly(rows, rows.columns)):
+        # Spark's own limit for shuffles that write rows straight to files.
+        assert 100 < dealt.select(F.spark_partition_id()).distinct().count() <= 200
+        assert sorted(dealt.collect()) == sorted(rows.collect())
