@@ -103,3 +103,12 @@ def test_rows_are_dealt_out_without_gathering_them_in_memory(spark, monkeypatch)
         # Spark's own limit for shuffles that write rows straight to files.
         assert 100 < dealt.select(F.spark_partition_id()).distinct().count() <= 200
         assert sorted(dealt.collect()) == sorted(rows.collect())
+
+
+def test_tuning_deals_rows_out_once_for_all_folds(spark, monkeypatch):
+    dealt = []
+    deal = modeling.dealt_evenly
+    monkeypatch.setattr(modeling, "dealt_evenly", lambda *a: dealt.append(1) or deal(*a))
+    rows = _people(spark, 300).withColumn("fold", (F.col("row_id") % 3).cast("int"))
+    assert dict(modeling.cross_validate(rows, [(1, modeling.Penalty(0.01, 0.0))]))[1] > 0.7
+    assert len(dealt) == 1
