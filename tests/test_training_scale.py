@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shardwise.operators import evaluation, modeling
-from shardwise.plans import training
+from shardwise.plans import shards, training
 from shardwise.sources import feature_store
 from shardwise.sources.feature_store import read_feature_table, write_feature_table
 
@@ -112,3 +112,12 @@ def test_tuning_deals_rows_out_once_for_all_folds(spark, monkeypatch):
     rows = _people(spark, 300).withColumn("fold", (F.col("row_id") % 3).cast("int"))
     assert dict(modeling.cross_validate(rows, [(1, modeling.Penalty(0.01, 0.0))]))[1] > 0.7
     assert len(dealt) == 1
+
+
+def test_a_feature_shard_is_cleaned_and_written_by_many_tasks(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(feature_store, "ROWS_PER_TASK", 100)
+    sizes = {r["shard"]: r["n_rows"] for r in shards.shard_features(spark, small_dir).collect()}
+    for name, size in sizes.items():
+        written = shards.written_feature_shard(spark, small_dir, name)
+        files = [r["count"] for r in written.groupBy(F.input_file_name()).count().collect()]
+        assert sum(files) == size and max(files) <= 150
